@@ -17,9 +17,11 @@ STATISTICS_COLUMNS = ("sentiment_distribution", "average_confidence", "positive_
                       "negative_percentage", "neutral_percentage")
 
 
-def label_count_aggregates(sentiment: Column = F.col("sentiment"),
-                           conf: Column = F.col("confidence")) -> list[Column]:
+def label_count_aggregates(sentiment: Column | None = None,
+                           conf: Column | None = None) -> list[Column]:
     """Partial aggregates that the statistics are computed from."""
+    sentiment = F.col("sentiment") if sentiment is None else sentiment
+    conf = F.col("confidence") if conf is None else conf
     return [
         F.count(F.lit(1)).alias("_n"),
         F.count_if(sentiment == POSITIVE).alias("_pos"),
@@ -71,6 +73,7 @@ def label_breakdown(scored: DataFrame, *keys: str, count_name: str = "posts") ->
         (F.col("_milli") / (F.col("_n") * F.lit(1000.0))).alias("average_confidence"))
 
 
-def mean_confidence(conf: Column = F.col("confidence")) -> Column:
+def mean_confidence(conf: Column | None = None) -> Column:
     """Unrounded mean of rounded confidences, as an aggregate."""
+    conf = F.col("confidence") if conf is None else conf
     return F.sum(confidence_milli(conf)) / (F.count(F.lit(1)) * F.lit(1000.0))
