@@ -107,14 +107,14 @@ def div_round_half_even(num: Column, den: Column) -> Column:
 
 
 def confidence(pos: Column, neg: Column) -> Column:
-    """Winner / (pos + neg + 1) rounded half-even to three places; 0.5 on a tie.
+    """Winner / (pos + neg + 1) rounded to three places; 0.5 on a tie.
 
-    Scores are small integers, so the rounding of the double quotient equals the exact
-    rational rounding computed here in integer arithmetic.
+    The rounding starts from the exact binary value of the double quotient, ties to even, so
+    77/80 (stored just above 0.9625) gives 0.963 while 9/16 (exactly 0.5625) gives 0.562.
     """
-    top = F.greatest(pos, neg).cast("bigint")
-    milli = div_round_half_even(top * 1000, (pos + neg + 1).cast("bigint"))
-    return F.when(pos == neg, F.lit(0.5)).otherwise(milli / F.lit(1000.0))
+    top = F.greatest(pos, neg).cast("double")
+    quotient = top / (pos + neg + 1).cast("double")
+    return F.when(pos == neg, F.lit(0.5)).otherwise(round_decimal(quotient, 3))
 
 
 def sentiment_label(pos: Column, neg: Column) -> Column:
@@ -163,8 +163,12 @@ def score(df: DataFrame, lexicon: Lexicon, text: str = "text", keep_cleaned: boo
         (F.col("_words.wn") + F.greatest(-e, F.lit(0))).alias("negative_score"),
         e.alias("emoji_score"))
     p, n = F.col("positive_score"), F.col("negative_score")
-    out = staged.select("*", sentiment_label(p, n).alias("sentiment"),
-                        confidence(p, n).alias("confidence"))
+    # The label and confidence leave through a one-element generator. A later filter on them
+    # then stays above it: pushed below a plain projection, it would carry its own copy of the
+    # whole scorer (tokenizer, lexicon lookups and fold) into the filter.
+    verdict = F.struct(sentiment_label(p, n).alias("sentiment"),
+                       confidence(p, n).alias("confidence"))
+    out = staged.select("*", F.inline(F.array(verdict)))
     drop = []
     if not keep_cleaned:
         drop.append("cleaned")
