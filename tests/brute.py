@@ -118,3 +118,25 @@ def lexicon_dict(rows) -> dict:
 
 def accepted(text) -> bool:
     return text is not None and 1 <= len(text) <= 500
+
+
+def tags(cleaned: str, sigil: str) -> list[str]:
+    """Words after '#' or '@' in a cleaned text, left to right, repeats kept."""
+    out, i = [], 0
+    while i < len(cleaned):
+        if cleaned[i] == sigil:
+            j = i + 1
+            while j < len(cleaned) and is_word_char(cleaned[j]):
+                j += 1
+            if j > i + 1:
+                out.append(cleaned[i + 1:j])
+                i = j
+                continue
+        i += 1
+    return out
+
+
+def round_half_even(num: int, den: int, places: int) -> float:
+    """Exact num / den rounded half to even at ``places`` decimals."""
+    from fractions import Fraction
+    return float(round(Fraction(num, den), places))
