@@ -138,8 +138,8 @@ def test_filter_on_label_does_not_copy_the_scorer(spark, lexicon):
     scored = ops.score_posts(df, lexicon)
     filtered = scored.filter(F.col("sentiment") == "POSITIVE").filter(F.col("confidence") > 0.7)
     plan = filtered._jdf.queryExecution().optimizedPlan().toString()
-    # One URL deletion, one edge strip and one token filter: the scorer appears once.
-    assert plan.count("regexp_replace") == 3
+    # One URL deletion and one token filter: the scorer appears once.
+    assert plan.count("regexp_replace") == 2
 
 
 def test_tokens_and_tags(spark, lexicon):

@@ -16,13 +16,17 @@ from pyspark.sql import functions as F
 WHITESPACE = (r"\x09-\x0D\x1C-\x20\x85\xA0\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}"
               r"\x{202F}\x{205F}\x{3000}")
 
+# The same whitespace code points as a plain string, for character-wise trimming and mapping.
+WHITESPACE_CHARS = "".join(
+    [chr(c) for c in range(0x09, 0x0E)] + [chr(c) for c in range(0x1C, 0x21)]
+    + [chr(c) for c in (0x85, 0xA0, 0x1680)] + [chr(c) for c in range(0x2000, 0x200B)]
+    + [chr(c) for c in (0x2028, 0x2029, 0x202F, 0x205F, 0x3000)])
+
 # Word characters: letters and numbers of any script, and the underscore.
 WORD = r"\p{L}\p{N}_"
 
 # A URL-like run: 'http' or 'www', then non-whitespace up to the next whitespace.
 URL_RUN = rf"(?:http|www)[^{WHITESPACE}]+"
-EDGE_WHITESPACE = rf"^[{WHITESPACE}]+|[{WHITESPACE}]+\z"
-NON_WHITESPACE_RUN = rf"[^{WHITESPACE}]+"
 HASHTAG = rf"#([{WORD}]+)"
 MENTION = rf"@([{WORD}]+)"
 
@@ -37,8 +41,8 @@ def literal_pattern(term: str) -> str:
 
 
 def strip_whitespace(col: Column) -> Column:
-    """Remove Unicode whitespace at both ends."""
-    return F.regexp_replace(col, EDGE_WHITESPACE, "")
+    """Remove Unicode whitespace at both ends (a character-wise trim, no regex)."""
+    return F.btrim(col, F.lit(WHITESPACE_CHARS))
 
 
 def clean_text(text: Column) -> Column:
@@ -53,14 +57,25 @@ def token_filter_pattern(emoji_code_points) -> str:
 
 
 def tokenize(cleaned: Column, emoji_code_points) -> Column:
-    """Ordered scoring tokens of a cleaned text; an empty array when nothing is left."""
+    """Ordered scoring tokens of a cleaned text; an empty array when nothing is left.
+
+    After the deletion, every whitespace character is mapped to a space and the text is split
+    at single spaces; the empty pieces that runs of whitespace leave are dropped. That is the
+    same as extracting the runs of non-whitespace, at a fraction of the cost of a regex scan.
+    """
     kept = F.regexp_replace(cleaned, token_filter_pattern(emoji_code_points), "")
-    return F.regexp_extract_all(kept, F.lit(NON_WHITESPACE_RUN), 0)
+    return whitespace_pieces(kept)
+
+
+def whitespace_pieces(text: Column) -> Column:
+    """The runs of non-whitespace of a text, in order."""
+    spaced = F.translate(text, WHITESPACE_CHARS, " " * len(WHITESPACE_CHARS))
+    return F.filter(F.split(spaced, " "), lambda piece: piece != "")
 
 
 def word_count(text: Column) -> Column:
     """Number of non-empty pieces after splitting at runs of whitespace."""
-    return F.regexp_count(text, F.lit(NON_WHITESPACE_RUN)).cast("bigint")
+    return F.size(whitespace_pieces(text)).cast("bigint")
 
 
 def hashtags(cleaned: Column) -> Column:
