@@ -90,6 +90,19 @@ def heavy_tags(occurrences: DataFrame, tag: str, share: float = 0.01) -> DataFra
             .select(tag, F.col("count").alias("count_estimate")))
 
 
+def term_table(spark, terms) -> DataFrame:
+    """(term, polarity) rows of the lexicon as a literal relation, planned in the JVM.
+
+    A lexicon is a few dozen rows, so the table is folded into the plan instead of being
+    shipped from Python, which would start a Python worker in every task that reads it.
+    """
+    rows = [F.struct(F.lit(t).alias("term"), F.lit(p).alias("polarity")) for t, p in terms]
+    if not rows:
+        return spark.range(0).select(F.lit(None).cast("string").alias("term"),
+                                     F.lit(None).cast("string").alias("polarity"))
+    return spark.range(1).select(F.inline(F.array(*rows)))
+
+
 def lexicon_term_usage(tokenized: DataFrame, lexicon: Lexicon, key: str = "msg_id",
                        collapse: bool = True) -> DataFrame:
     """Plain and negated occurrences and posts per lexicon word, zeros included.
@@ -109,15 +122,17 @@ def lexicon_term_usage(tokenized: DataFrame, lexicon: Lexicon, key: str = "msg_i
                     F.coalesce(F.col("z.p").isin(*lexicon.negators), F.lit(False))
                     .alias("negated")))
     if collapse:
-        hits = hits.dropDuplicates([key, "pos"])
-    usage = hits.groupBy("term").agg(
+        # Hits of one message stay in one partition, so collapsing copies and the per-message
+        # counts below share a single exchange. A message holds at most a few hundred hits.
+        hits = hits.repartition(key).distinct()
+    per_post = hits.groupBy(key, "term").agg(
         F.count_if(~F.col("negated")).alias("plain"),
-        F.count_if(F.col("negated")).alias("negated"),
-        F.count_distinct(key).alias("posts"))
-    terms = spark.createDataFrame(
-        [(t, scoring.POSITIVE) for t in lexicon.positive_words]
-        + [(t, scoring.NEGATIVE) for t in lexicon.negative_words],
-        "term STRING, polarity STRING")
+        F.count_if(F.col("negated")).alias("negated"))
+    usage = per_post.groupBy("term").agg(
+        F.sum("plain").alias("plain"), F.sum("negated").alias("negated"),
+        F.count(F.lit(1)).alias("posts"))
+    terms = term_table(spark, [(t, scoring.POSITIVE) for t in lexicon.positive_words]
+                       + [(t, scoring.NEGATIVE) for t in lexicon.negative_words])
     return (terms.join(usage, "term", "left")
             .select("term", "polarity",
                     *[F.coalesce(F.col(c), F.lit(0).cast("bigint")).alias(c)
@@ -140,10 +155,10 @@ def emoji_usage(posts: DataFrame, lexicon: Lexicon, key: str = "msg_id",
                 .filter(F.col("c.n") > 0)
                 .select(key, F.col("c.term").alias("term"), F.col("c.n").alias("n")))
     if collapse:
-        per_post = per_post.dropDuplicates([key, "term"])
+        per_post = per_post.distinct()
     usage = per_post.groupBy("term").agg(F.sum("n").alias("occurrences"),
                                          F.count(F.lit(1)).alias("posts"))
-    dim = spark.createDataFrame(terms, "term STRING, polarity STRING")
+    dim = term_table(spark, terms)
     return (dim.join(usage, "term", "left")
             .select("term", "polarity",
                     F.coalesce("occurrences", F.lit(0).cast("bigint")).alias("occurrences"),

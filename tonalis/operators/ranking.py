@@ -51,7 +51,7 @@ def first_n_per_label(rows: DataFrame, order: list[Column], n: int = 5,
     candidates = (rows.filter(F.col(label).isin(*labels))
                   .withColumn("rank", F.dense_rank().over(w))
                   .filter(F.col("rank") <= n))
-    return candidates.dropDuplicates([*partition, key]).withColumn(
+    return candidates.distinct().withColumn(
         "rank", F.col("rank").cast("int"))
 
 

@@ -28,8 +28,14 @@ def accepted_text(text: Column, max_length: int = MAX_TEXT_LENGTH) -> Column:
 
 
 def collapse_copies(df: DataFrame, key: str = "msg_id") -> DataFrame:
-    """Keep one row per key; rows that share a key are identical redelivered copies."""
-    return df.dropDuplicates([key])
+    """Keep one row per key; rows that share a key are identical redelivered copies.
+
+    Every column of ``df`` must follow from the key, as for columns of the feed row and values
+    computed from them. Copies are then equal rows, and a plain ``distinct`` keeps one: a hash
+    aggregate on the row, where keeping any one row per key would need a sort-based aggregate
+    over its string columns.
+    """
+    return df.distinct()
 
 
 def validate_tweets(tweets: DataFrame, max_length: int = MAX_TEXT_LENGTH) -> DataFrame:

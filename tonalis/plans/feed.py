@@ -67,7 +67,8 @@ class Feed:
         """One row per tag occurrence of each accepted message; copies collapsed."""
         extra = (*columns, "confidence") if with_confidence else columns
         occ = ops.explode_tags(self.scored_rows(*columns), kind, extra=extra)
-        return occ.dropDuplicates(["msg_id", "pos"])
+        # Copies of a message give identical occurrence rows.
+        return occ.distinct()
 
 
 # ---------------------------------------------------------------- validation and scoring
