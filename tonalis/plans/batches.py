@@ -19,7 +19,7 @@ from tonalis.operators.validation import posts_from_batches as _posts_from_batch
 from tonalis.operators.validation import validate_batches as _validate_batches
 from tonalis.plans import reports
 from tonalis.plans.history import append_history
-from tonalis.session import new_job_dir
+from tonalis.session import new_job_dir, spread
 from tonalis.sources.tables import read_batches, read_lexicon
 
 STATISTICS_ROUTE = "batch"
@@ -44,8 +44,12 @@ def posts_from_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def score_items(items: DataFrame, lexicon) -> DataFrame:
-    """Scores of batch items; the request's arrival time stamps the analysis."""
-    scored = ops.score_posts(items, lexicon)
+    """Scores of batch items; the request's arrival time stamps the analysis.
+
+    Items are spread over the cluster first: a table of requests may be a few row groups,
+    while its items are many times as many rows.
+    """
+    scored = ops.score_posts(spread(items), lexicon)
     return scored.withColumn("analysis_timestamp", F.col("submitted_at"))
 
 

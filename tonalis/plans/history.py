@@ -16,7 +16,7 @@ from tonalis.functions.stats import distribution
 from tonalis.operators import posts as ops
 from tonalis.operators.validation import posts_from_batches
 from tonalis.plans.feed import Feed
-from tonalis.session import new_job_dir
+from tonalis.session import new_job_dir, spread
 from tonalis.sources.tables import read_batches
 
 HISTORY_COLUMNS = ("origin", "origin_id", "pos", "text", "sentiment", "analysis_timestamp")
@@ -30,7 +30,8 @@ def history_records(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.lit(0).alias("pos"), "text", "sentiment",
         F.col("received_at").alias("analysis_timestamp"))
     batches = read_batches(spark, tables_dir).filter(F.col("route") == "batch")
-    items = ops.score_posts(posts_from_batches(batches), feed.lexicon, keep_cleaned=False)
+    items = ops.score_posts(spread(posts_from_batches(batches)), feed.lexicon,
+                            keep_cleaned=False)
     batch = items.select(F.lit("batch").alias("origin"), F.col("batch_id").alias("origin_id"),
                          "pos", "text", "sentiment",
                          F.col("submitted_at").alias("analysis_timestamp"))

@@ -17,7 +17,7 @@ from tonalis.functions.stats import STATISTICS_COLUMNS, batch_statistics
 from tonalis.operators import posts as ops
 from tonalis.operators import ranking
 from tonalis.plans import reports
-from tonalis.session import new_job_dir
+from tonalis.session import new_job_dir, spread
 from tonalis.sources import uploads as src
 from tonalis.sources.tables import read_lexicon, read_uploads
 
@@ -55,14 +55,15 @@ def upload_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def score_upload_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     posts = src.ingest_uploads(read_uploads(spark, tables_dir))
-    return ops.score_posts(posts, read_lexicon(spark, tables_dir)).select(*UPLOAD_SCORE_COLUMNS)
+    return ops.score_posts(spread(posts), read_lexicon(spark, tables_dir)).select(
+        *UPLOAD_SCORE_COLUMNS)
 
 
 def file_summaries(parsed: DataFrame, lexicon, cap: int = src.MAX_FILE_POSTS, k: int = 10,
                    n: int = 5, examples: bool = True) -> DataFrame:
     """Per upload: reason, kept posts, statistics, top hashtags and first posts per label."""
     posts = src.ingest_uploads(None, cap, parsed)
-    scored = ops.score_posts(posts, lexicon)
+    scored = ops.score_posts(spread(posts), lexicon)
     stats = batch_statistics(scored, "upload_id", total_name="total_analyzed")
 
     occ = ops.explode_tags(scored, "hashtag", keys=("upload_id", "seq"))
@@ -120,7 +121,7 @@ def file_report_runs(spark: SparkSession, tables_dir: str, output_dir: str | Non
     posts = src.ingest_uploads(None, cap, parsed)
     run_id = F.concat(F.lit("file_"), F.col("upload_id").cast("string"), F.lit(f"_{token}"))
     scored = reports.stage(
-        ops.score_posts(posts, read_lexicon(spark, tables_dir)).withColumn("run_id", run_id),
+        ops.score_posts(spread(posts), read_lexicon(spark, tables_dir)).withColumn("run_id", run_id),
         os.path.join(out, f"_scored_{token}"))
     reports.write_report_runs(scored, out, key="seq", k=k, n=n, seed=seed)
     receipts = reports.run_receipts(scored, keys=("upload_id",))

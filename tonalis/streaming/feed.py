@@ -46,13 +46,18 @@ def label_stream(spark: SparkSession, tables_dir: str, *columns: str) -> DataFra
     """(msg_id, sentiment, confidence, columns) per accepted message, copies dropped."""
     lexicon = read_lexicon(spark, tables_dir)
     rows = feed_stream(spark, tables_dir).filter(accepted_text(F.col("text")))
-    scored = ops.score_posts(rows.select("msg_id", "text", *columns), lexicon, keep_cleaned=False)
+    # Hash-partitioning on msg_id before scoring spreads the work of a micro-batch over all
+    # shuffle partitions, and is the partitioning the de-duplication state needs anyway, so
+    # the stream has a single exchange.
+    rows = rows.select("msg_id", "text", *columns).repartition("msg_id")
+    scored = ops.score_posts(rows, lexicon, keep_cleaned=False)
     return scored.select("msg_id", "sentiment", "confidence", *columns).dropDuplicates(["msg_id"])
 
 
 def tag_stream(spark: SparkSession, tables_dir: str, kind: str = "hashtag") -> DataFrame:
     """One row per tag occurrence of each accepted message, copies dropped per message."""
-    rows = feed_stream(spark, tables_dir).filter(accepted_text(F.col("text")))
+    rows = (feed_stream(spark, tables_dir).filter(accepted_text(F.col("text")))
+            .select("msg_id", "received_at", "text").repartition("msg_id"))
     cleaned = text.clean_text(F.col("text"))
     found = text.hashtags(cleaned) if kind == "hashtag" else text.mentions(cleaned)
     per_message = rows.select("msg_id", "received_at", found.alias("_tags")).dropDuplicates(

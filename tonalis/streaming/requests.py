@@ -36,7 +36,10 @@ def batch_item_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     lexicon = read_lexicon(spark, tables_dir)
     requests = stream_source(spark, tables_dir, "batches").filter(
         F.col("route") == batch_jobs.STATISTICS_ROUTE)
-    items = ops.score_posts(posts_from_batches(requests), lexicon, keep_cleaned=False)
+    # A request holds up to a thousand items; spreading them by (batch, position) lets all
+    # shuffle partitions score them.
+    items = posts_from_batches(requests).repartition("batch_id", "pos")
+    items = ops.score_posts(items, lexicon, keep_cleaned=False)
     return items.select(F.lit("batch").alias("origin"), F.col("batch_id").alias("origin_id"),
                         "pos", "text", "sentiment",
                         F.col("submitted_at").alias("analysis_timestamp"))
