@@ -17,7 +17,7 @@ from tonalis.functions.stats import STATISTICS_COLUMNS, batch_statistics
 from tonalis.operators import posts as ops
 from tonalis.operators import ranking
 from tonalis.plans import reports
-from tonalis.session import new_job_dir, spread
+from tonalis.session import ensure_checkpoint_dir, new_job_dir, spread
 from tonalis.sources import uploads as src
 from tonalis.sources.tables import read_lexicon, read_uploads
 
@@ -63,7 +63,11 @@ def file_summaries(parsed: DataFrame, lexicon, cap: int = src.MAX_FILE_POSTS, k:
                    n: int = 5, examples: bool = True) -> DataFrame:
     """Per upload: reason, kept posts, statistics, top hashtags and first posts per label."""
     posts = src.ingest_uploads(None, cap, parsed)
-    scored = ops.score_posts(spread(posts), lexicon)
+    # The statistics, the tag ranking and the first posts per label each read the scores. They
+    # are computed once and checkpointed to the session's reliable checkpoint folder, so the
+    # three branches neither parse nor score again, and a lost executor costs no recomputation.
+    ensure_checkpoint_dir(posts.sparkSession)
+    scored = ops.score_posts(spread(posts), lexicon).checkpoint()
     stats = batch_statistics(scored, "upload_id", total_name="total_analyzed")
 
     occ = ops.explode_tags(scored, "hashtag", keys=("upload_id", "seq"))
@@ -105,7 +109,7 @@ def file_summaries(parsed: DataFrame, lexicon, cap: int = src.MAX_FILE_POSTS, k:
 def analyze_files(spark: SparkSession, tables_dir: str, cap: int = src.MAX_FILE_POSTS,
                   k: int = 10, n: int = 5) -> DataFrame:
     """Serve the summary route: one summary row per upload of that route."""
-    uploads = read_uploads(spark, tables_dir).filter(F.col("route") == SUMMARY_ROUTE)
+    uploads = spread(read_uploads(spark, tables_dir).filter(F.col("route") == SUMMARY_ROUTE))
     return file_summaries(src.parse_uploads(uploads), read_lexicon(spark, tables_dir), cap, k, n)
 
 
