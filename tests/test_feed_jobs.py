@@ -244,3 +244,103 @@ def test_corpus_summary(spark, case):
     assert dict(r.sentiment_distribution) == dict(collections.Counter(acc.sentiment))
     assert r.high_confidence == int((acc.confidence > 0.7).sum())
     assert len(r.positive_samples) == min(5, int((acc.sentiment == "POSITIVE").sum()))
+
+
+def test_approx_distinct_authors_daily(spark, case):
+    folder, _, acc, _ = case
+    exact = acc.groupby(acc.received_at.dt.date).user_name.nunique()
+    got = {r.day: r.authors_estimate for r in
+           feed.approx_distinct_authors_daily(spark, folder).collect()}
+    assert set(got) == set(exact.index)
+    for day, n in exact.items():
+        assert abs(got[day] - n) <= 0.05 * n, day
+
+
+def test_approx_distinct_hashtags_daily(spark, case):
+    folder, _, acc, _ = case
+    per_day = collections.defaultdict(set)
+    for o in occurrences(acc, "hashtags"):
+        per_day[o[0].date()].add(o[3])
+    got = {r.day: r.hashtags_estimate for r in
+           feed.approx_distinct_hashtags_daily(spark, folder).collect()}
+    assert set(got) == set(per_day)
+    for day, tags in per_day.items():
+        assert abs(got[day] - len(tags)) <= 0.05 * len(tags), day
+
+
+def test_approx_confidence_quantiles(spark, case):
+    folder, _, acc, _ = case
+    got = {r.sentiment: r for r in feed.approx_confidence_quantiles(spark, folder).collect()}
+    assert set(got) == set(acc.sentiment)
+    for label, group in acc.groupby("sentiment"):
+        values = sorted(group.confidence)
+        n = len(values)
+        r = got[label]
+        assert r.posts == n
+        for q, v in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
+            assert v in values
+            at_most = sum(1 for x in values if x <= v)
+            at_least = sum(1 for x in values if x >= v)
+            assert at_most >= q * n - 0.01 * n and at_least >= (1 - q) * n - 0.01 * n
+        if label == "NEUTRAL":
+            assert (r.p50, r.p90, r.p99) == (0.5, 0.5, 0.5)
+
+
+def test_approx_heavy_hashtags(spark, case):
+    folder, _, acc, _ = case
+    counts = collections.Counter(o[3] for o in occurrences(acc, "hashtags"))
+    total = sum(counts.values())
+    got = dict(rows(feed.approx_heavy_hashtags(spark, folder), "hashtag", "count_estimate"))
+    for tag, c in counts.items():
+        if c >= 0.01 * total:
+            assert tag in got
+        if c < 0.009 * total:
+            assert tag not in got
+    for tag, estimate in got.items():
+        assert abs(estimate - counts[tag]) <= 0.001 * total
+
+
+def ranked_tags(occ, k=10):
+    occ = sorted(occ, key=lambda o: (o[0], o[1], o[2]))
+    counts = collections.Counter(o[3] for o in occ)
+    first = {}
+    for i, o in enumerate(occ):
+        first.setdefault(o[3], i)
+    top = sorted(counts, key=lambda t: (-counts[t], first[t]))[:k]
+    return [(i + 1, t, counts[t]) for i, t in enumerate(top)]
+
+
+def test_top_hashtags_by_sentiment_and_day(spark, case):
+    folder, _, acc, _ = case
+    occ = occurrences(acc, "hashtags")
+    want = sorted((label, *r) for label in {o[4] for o in occ}
+                  for r in ranked_tags([o for o in occ if o[4] == label]))
+    got = rows(feed.top_hashtags_by_sentiment(spark, folder), "sentiment", "rank", "hashtag",
+               "count")
+    assert got == want
+    days = {o[0].date() for o in occ}
+    want = sorted((d, *r) for d in days for r in ranked_tags([o for o in occ
+                                                              if o[0].date() == d]))
+    assert rows(feed.daily_top_hashtags(spark, folder), "day", "rank", "hashtag", "count") == want
+    daily = collections.Counter((o[0].date(), o[3]) for o in occ)
+    assert rows(feed.daily_hashtag_counts(spark, folder), "day", "hashtag", "count") == sorted(
+        (d, t, c) for (d, t), c in daily.items())
+
+
+def test_mention_rankings(spark, case):
+    folder, _, acc, _ = case
+    counts = collections.Counter(o[3] for o in occurrences(acc, "mentions"))
+    top = feed.top_mentions(spark, folder).collect()
+    assert [r["count"] for r in top] == sorted(counts.values(), reverse=True)[:10]
+    assert all(counts[r.mention] == r["count"] for r in top)
+    got = {r.mention: r for r in feed.mention_sentiment(spark, folder).collect()}
+    assert {m: r.occurrences for m, r in got.items()} == dict(counts)
+
+
+def test_filters(spark, case):
+    folder, _, acc, _ = case
+    positives = feed.filter_sentiment(spark, folder, "POSITIVE")
+    assert sorted(r.msg_id for r in positives.collect()) == sorted(
+        acc.msg_id[acc.sentiment == "POSITIVE"])
+    high = feed.high_confidence(spark, folder)
+    assert sorted(r.msg_id for r in high.collect()) == sorted(acc.msg_id[acc.confidence > 0.7])
