@@ -84,3 +84,24 @@ def test_event_time_stream_emits_closed_hours(spark, tmp_path):
         assert r.total == r.positive + r.negative + r.neutral
         assert (r.hour_end - r.hour_start).total_seconds() == 3600
     assert len({r.hour_start for r in got}) == len(got)
+
+
+def test_more_streams_equal_batch(spark, tmp_path):
+    from tonalis.plans import history
+    from tonalis.plans import uploads as upload_jobs
+
+    folder = tables("sf0.001")
+    cols = ("hour_start", "total", "positive", "negative", "neutral")
+    assert as_set(feed_streams.hourly_sentiment_stream(spark, folder, str(tmp_path / "h")),
+                  *cols) == as_set(feed.hourly_sentiment(spark, folder), *cols)
+    streamed = feed_streams.history_overview_stream(spark, folder, str(tmp_path / "o")).collect()
+    batch = history.history_overview(spark, folder).collect()
+    assert [(r.total_analyzed, dict(r.sentiment_distribution), r.last_analysis)
+            for r in streamed] == [(r.total_analyzed, dict(r.sentiment_distribution),
+                                    r.last_analysis) for r in batch]
+    cols = ("upload_id", "reason", "total_tweets", "total_analyzed", "average_confidence")
+    assert as_set(request_streams.analyze_files_stream(spark, folder, str(tmp_path / "f")),
+                  *cols) == as_set(upload_jobs.analyze_files(spark, folder), *cols)
+    cols = ("hashtag", "count")
+    assert as_set(feed_streams.hashtag_counts_stream(spark, folder, str(tmp_path / "t")),
+                  *cols) == as_set(feed.hashtag_counts(spark, folder), *cols)
