@@ -105,3 +105,34 @@ def test_more_streams_equal_batch(spark, tmp_path):
     cols = ("hashtag", "count")
     assert as_set(feed_streams.hashtag_counts_stream(spark, folder, str(tmp_path / "t")),
                   *cols) == as_set(feed.hashtag_counts(spark, folder), *cols)
+
+
+def test_bounded_copy_state_in_an_arrival_ordered_feed(spark, tmp_path):
+    """With a de-duplication horizon, copies arriving in a later part still count once."""
+    from pyspark.sql import Window
+
+    source = os.path.join(DATA_DIR, "odd")
+    root = str(tmp_path / "tables")
+    tweets = spark.read.parquet(os.path.join(source, "tweets.parquet"))
+    spark.read.parquet(os.path.join(source, "lexicon.parquet")).write.parquet(
+        os.path.join(root, "lexicon.parquet"))
+    cut = tweets.select(F.percentile_approx(F.unix_micros("received_at"), 0.5)).first()[0]
+    first_copy = F.row_number().over(Window.partitionBy("msg_id").orderBy(F.lit(1))) == 1
+    marked = tweets.withColumn("_early", first_copy & (F.unix_micros("received_at") < cut))
+    marked.filter("_early").drop("_early").write.parquet(os.path.join(root, "tweets.parquet"))
+    out = {name: str(tmp_path / name) for name in ("counts", "scores")}
+
+    def run():
+        return (feed_streams.sentiment_counts_stream(spark, root, out["counts"],
+                                                     dedupe_horizon="72 hours"),
+                feed_streams.score_tweet_stream(spark, root, out["scores"],
+                                                dedupe_horizon="72 hours"))
+
+    run()
+    marked.filter("not _early").drop("_early").write.mode("append").parquet(
+        os.path.join(root, "tweets.parquet"))
+    counts, scores = run()
+    assert as_set(counts, "sentiment", "count") == as_set(
+        feed.sentiment_counts(spark, source), "sentiment", "count")
+    assert as_set(scores, "msg_id", "sentiment", "confidence") == as_set(
+        feed.score_posts(spark, source), "msg_id", "sentiment", "confidence")

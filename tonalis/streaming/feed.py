@@ -1,9 +1,10 @@
 """The feed as a stream: scoring, running counts, rankings and event-time windows.
 
-Redelivered copies are dropped by a stateful ``dropDuplicates`` on msg_id, whose state lives
-in the checkpoint, so a copy arriving in a later micro-batch or after a restart is still
-recognised. Copies are dropped after each row is narrowed to what the job needs, so the
-exchange in front of the de-duplication state carries no text unless the output does.
+Redelivered copies are dropped by a stateful de-duplication on msg_id (see ``drop_copies``)
+whose state lives in the checkpoint, so a copy arriving in a later micro-batch or after a
+restart is still recognised. Rows are hash-partitioned on msg_id before scoring: that spreads
+the scoring of a micro-batch over all shuffle partitions and is already the partitioning the
+de-duplication state needs, so each stream has one exchange in front of its state.
 Aggregates without an event-time bound run in complete mode (every accepted message counts,
 however late); the event-time job uses a watermark and emits each hour once it closes.
 """
@@ -42,26 +43,46 @@ def feed_stream(spark: SparkSession, tables_dir: str, max_files: int | None = No
     return stream_source(spark, tables_dir, "tweets", max_files)
 
 
-def label_stream(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+def drop_copies(rows: DataFrame, horizon: str | None = None) -> DataFrame:
+    """Drop redelivered copies of a msg_id from a stream of feed rows.
+
+    Without a horizon every msg_id seen stays in the state store, so a copy is recognised
+    however late it comes, at the cost of state that grows with the feed. With a horizon (such
+    as "72 hours") an id is kept until the arrival-time watermark passes its received_at plus
+    the horizon. A copy carries its original's received_at, so one that comes after that is
+    older than the watermark and is dropped as late: copies still count once, and the state
+    stays bounded. Only a first delivery arriving more than the horizon behind the newest
+    arrival would be lost, which a feed in arrival order never produces.
+    """
+    if horizon is None:
+        return rows.dropDuplicates(["msg_id"])
+    return rows.withWatermark("received_at", horizon).dropDuplicatesWithinWatermark(["msg_id"])
+
+
+def label_stream(spark: SparkSession, tables_dir: str, *columns: str,
+                 horizon: str | None = None) -> DataFrame:
     """(msg_id, sentiment, confidence, columns) per accepted message, copies dropped."""
     lexicon = read_lexicon(spark, tables_dir)
     rows = feed_stream(spark, tables_dir).filter(accepted_text(F.col("text")))
     # Hash-partitioning on msg_id before scoring spreads the work of a micro-batch over all
     # shuffle partitions, and is the partitioning the de-duplication state needs anyway, so
     # the stream has a single exchange.
-    rows = rows.select("msg_id", "text", *columns).repartition("msg_id")
+    extra = [c for c in columns if c != "received_at"]
+    rows = rows.select("msg_id", "received_at", "text", *extra).repartition("msg_id")
     scored = ops.score_posts(rows, lexicon, keep_cleaned=False)
-    return scored.select("msg_id", "sentiment", "confidence", *columns).dropDuplicates(["msg_id"])
+    unique = drop_copies(scored.select("msg_id", "received_at", "sentiment", "confidence", *extra),
+                         horizon)
+    return unique.select("msg_id", "sentiment", "confidence", *columns)
 
 
-def tag_stream(spark: SparkSession, tables_dir: str, kind: str = "hashtag") -> DataFrame:
+def tag_stream(spark: SparkSession, tables_dir: str, kind: str = "hashtag",
+               horizon: str | None = None) -> DataFrame:
     """One row per tag occurrence of each accepted message, copies dropped per message."""
     rows = (feed_stream(spark, tables_dir).filter(accepted_text(F.col("text")))
             .select("msg_id", "received_at", "text").repartition("msg_id"))
     cleaned = text.clean_text(F.col("text"))
     found = text.hashtags(cleaned) if kind == "hashtag" else text.mentions(cleaned)
-    per_message = rows.select("msg_id", "received_at", found.alias("_tags")).dropDuplicates(
-        ["msg_id"])
+    per_message = drop_copies(rows.select("msg_id", "received_at", found.alias("_tags")), horizon)
     return per_message.select("msg_id", "received_at", F.posexplode("_tags").alias("pos", kind))
 
 
@@ -71,17 +92,20 @@ def _complete(job: StreamJob, stream: DataFrame, name: str, schema: str) -> Data
     return read_snapshot(job.spark, out, schema)
 
 
-def sentiment_counts_stream(spark: SparkSession, tables_dir: str, output_dir: str | None = None):
+def sentiment_counts_stream(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
+                            dedupe_horizon: str | None = None):
     """Running message counts per label, republished after every micro-batch."""
     job = StreamJob(spark, "sentiment_counts_stream", output_dir)
-    counts = label_stream(spark, tables_dir).groupBy("sentiment").agg(
+    counts = label_stream(spark, tables_dir, horizon=dedupe_horizon).groupBy("sentiment").agg(
         F.count(F.lit(1)).alias("count"))
     return _complete(job, counts, "sentiment_counts", COUNTS_SCHEMA)
 
 
-def hashtag_counts_stream(spark: SparkSession, tables_dir: str, output_dir: str | None = None):
+def hashtag_counts_stream(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
+                          dedupe_horizon: str | None = None):
     job = StreamJob(spark, "hashtag_counts_stream", output_dir)
-    counts = tag_stream(spark, tables_dir).groupBy("hashtag").agg(F.count(F.lit(1)).alias("count"))
+    counts = tag_stream(spark, tables_dir, horizon=dedupe_horizon).groupBy("hashtag").agg(
+        F.count(F.lit(1)).alias("count"))
     return _complete(job, counts, "hashtag_counts", TAG_COUNTS_SCHEMA)
 
 
@@ -120,7 +144,8 @@ def author_sentiment_stream(spark: SparkSession, tables_dir: str, output_dir: st
     return _complete(job, label_breakdown(labels, "user_name"), "authors", AUTHOR_SCHEMA)
 
 
-def score_tweet_stream(spark: SparkSession, tables_dir: str, output_dir: str | None = None):
+def score_tweet_stream(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
+                       dedupe_horizon: str | None = None):
     """Validate, score and stamp each message as it arrives.
 
     Each micro-batch writes accepted scores to the output table, accepted records to the
@@ -128,8 +153,8 @@ def score_tweet_stream(spark: SparkSession, tables_dir: str, output_dir: str | N
     """
     job = StreamJob(spark, "score_tweet_stream", output_dir)
     lexicon = read_lexicon(spark, tables_dir)
-    unique = (feed_stream(spark, tables_dir).select("msg_id", "received_at", "text")
-              .dropDuplicates(["msg_id"]))
+    unique = drop_copies(feed_stream(spark, tables_dir).select("msg_id", "received_at", "text"),
+                         dedupe_horizon)
     scores, history, quarantine = job.path("scores"), job.path("history"), job.path("quarantine")
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
