@@ -12,7 +12,8 @@ from tonalis.operators.validation import (
 from tonalis.plans.feed import Feed
 from tonalis.session import spread
 from tonalis.sources import uploads as src
-from tonalis.sources.tables import read_batches, read_uploads
+from tonalis.plans.uploads import spread_uploads
+from tonalis.sources.tables import read_batches
 
 
 def source_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -20,7 +21,7 @@ def source_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
     feed = Feed(spark, tables_dir)
     single = feed.labels().select(F.lit("single").alias("origin"), "sentiment", "confidence")
     items = posts_from_batches(read_batches(spark, tables_dir)).select("text")
-    files = src.ingest_uploads(read_uploads(spark, tables_dir)).select("text")
+    files = src.ingest_uploads(spread_uploads(spark, tables_dir)).select("text")
     scored = [ops.score_posts(spread(df), feed.lexicon, keep_cleaned=False)
               .select(F.lit(origin).alias("origin"), "sentiment", "confidence")
               for origin, df in (("batch", items), ("file", files))]
@@ -37,7 +38,7 @@ def reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
                      .select(batch_reject_reason(F.col("tweets")).alias("reason"))
                      .filter(F.col("reason").isNotNull())
                      .select(F.lit("batches").alias("source"), "reason"))
-    upload_rejects = src.upload_rejects(read_uploads(spark, tables_dir)).select(
+    upload_rejects = src.upload_rejects(spread_uploads(spark, tables_dir)).select(
         F.lit("uploads").alias("source"), "reason")
     rejects = feed_rejects.unionByName(batch_rejects).unionByName(upload_rejects)
     return rejects.groupBy("source", "reason").agg(F.count(F.lit(1)).alias("rejected"))

@@ -30,19 +30,31 @@ SAMPLE_FIELDS = ("seq", "tweet", "cleaned", "sentiment", "confidence", "positive
                  "negative_score", "emoji_score")
 
 
+def spread_uploads(spark: SparkSession, tables_dir: str, route: str | None = None) -> DataFrame:
+    """The uploads table, spread over the cluster before parsing.
+
+    One row holds a whole file, so a small table of uploads may be a single split while parsing
+    its rows is most of the work.
+    """
+    uploads = read_uploads(spark, tables_dir)
+    if route is not None:
+        uploads = uploads.filter(F.col("route") == route)
+    return spread(uploads)
+
+
 def read_text_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return src.read_text_uploads(read_uploads(spark, tables_dir))
+    return src.read_text_uploads(spread_uploads(spark, tables_dir))
 
 
 def read_json_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return src.read_json_uploads(read_uploads(spark, tables_dir))
+    return src.read_json_uploads(spread_uploads(spark, tables_dir))
 
 
 def ingest_uploads(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
                    cap: int = src.MAX_FILE_POSTS) -> DataFrame:
     """Posts of every acceptable upload (first ``cap`` per file); rejects are written aside."""
     job = new_job_dir(spark, "ingest_uploads", output_dir)
-    parsed = reports.stage(src.parse_uploads(read_uploads(spark, tables_dir)).drop("uploaded_at"),
+    parsed = reports.stage(src.parse_uploads(spread_uploads(spark, tables_dir)).drop("uploaded_at"),
                            os.path.join(job, "_parsed"))
     src.upload_rejects(None, parsed).write.mode("errorifexists").parquet(
         os.path.join(job, "upload_rejects"))
@@ -50,11 +62,11 @@ def ingest_uploads(spark: SparkSession, tables_dir: str, output_dir: str | None
 
 
 def upload_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return src.upload_rejects(read_uploads(spark, tables_dir))
+    return src.upload_rejects(spread_uploads(spark, tables_dir))
 
 
 def score_upload_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    posts = src.ingest_uploads(read_uploads(spark, tables_dir))
+    posts = src.ingest_uploads(spread_uploads(spark, tables_dir))
     return ops.score_posts(spread(posts), read_lexicon(spark, tables_dir)).select(
         *UPLOAD_SCORE_COLUMNS)
 
@@ -109,7 +121,7 @@ def file_summaries(parsed: DataFrame, lexicon, cap: int = src.MAX_FILE_POSTS, k:
 def analyze_files(spark: SparkSession, tables_dir: str, cap: int = src.MAX_FILE_POSTS,
                   k: int = 10, n: int = 5) -> DataFrame:
     """Serve the summary route: one summary row per upload of that route."""
-    uploads = spread(read_uploads(spark, tables_dir).filter(F.col("route") == SUMMARY_ROUTE))
+    uploads = spread_uploads(spark, tables_dir, SUMMARY_ROUTE)
     return file_summaries(src.parse_uploads(uploads), read_lexicon(spark, tables_dir), cap, k, n)
 
 
@@ -119,7 +131,7 @@ def file_report_runs(spark: SparkSession, tables_dir: str, output_dir: str | Non
     """One report run per accepted upload of the reporting route; a row per upload."""
     out = new_job_dir(spark, "file_reports", output_dir)
     token = uuid.uuid4().hex[:8]
-    uploads = read_uploads(spark, tables_dir).filter(F.col("route") == REPORT_ROUTE)
+    uploads = spread_uploads(spark, tables_dir, REPORT_ROUTE)
     parsed = reports.stage(src.parse_uploads(uploads).drop("uploaded_at"),
                            os.path.join(out, f"_parsed_{token}"))
     posts = src.ingest_uploads(None, cap, parsed)
