@@ -15,6 +15,7 @@ All of it runs in the JVM; no Python UDF is involved.
 
 from __future__ import annotations
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -142,23 +143,40 @@ def format_two_places(value: Column) -> Column:
     return F.format_number(value, 2)
 
 
+# Built scorer columns per (lexicon, text column, Spark context). A Column is an unresolved
+# expression, so one built Column serves every DataFrame of the context; building it again
+# would repeat a few hundred calls into the JVM for each scored DataFrame.
+_SCORER_COLUMNS: dict = {}
+
+
+def _scorer_columns(lexicon: Lexicon, text: str):
+    key = (lexicon, text, id(SparkContext._active_spark_context))
+    columns = _SCORER_COLUMNS.get(key)
+    if columns is None:
+        tokens = tokenize(F.col("cleaned"), lexicon.emoji_code_points)
+        columns = (clean_text(F.col(text)),
+                   word_scores(token_kinds(tokens, lexicon)),
+                   count_terms(F.col(text), lexicon.positive_emoji),
+                   count_terms(F.col(text), lexicon.negative_emoji))
+        _SCORER_COLUMNS[key] = columns
+    return columns
+
+
 def score(df: DataFrame, lexicon: Lexicon, text: str = "text", keep_cleaned: bool = True,
           keep_emoji_counts: bool = False) -> DataFrame:
     """Add cleaned, positive_score, negative_score, emoji_score, sentiment, confidence.
 
     One row out per row in; no shuffle. Columns of ``df`` are kept.
     """
-    cols = df.columns
-    staged = (df
-              .withColumn("cleaned", clean_text(F.col(text)))
-              .withColumn("_tokens", tokenize(F.col("cleaned"), lexicon.emoji_code_points))
-              .withColumn("_words", word_scores(token_kinds(F.col("_tokens"), lexicon)))
-              .withColumn("positive_emoji", count_terms(F.col(text), lexicon.positive_emoji))
-              .withColumn("negative_emoji", count_terms(F.col(text), lexicon.negative_emoji)))
+    cols = [c for c in df.columns if c != "cleaned"]
+    cleaned, words, positive_emoji, negative_emoji = _scorer_columns(lexicon, text)
+    staged = df.withColumn("cleaned", cleaned).withColumns({
+        "_words": words, "positive_emoji": positive_emoji, "negative_emoji": negative_emoji})
     e = (F.col("positive_emoji") - F.col("negative_emoji")) * 2
+    kept = (["cleaned"] if keep_cleaned else []) + (
+        ["positive_emoji", "negative_emoji"] if keep_emoji_counts else [])
     staged = staged.select(
-        *[F.col(c) for c in cols if c != "cleaned"], "cleaned", "positive_emoji",
-        "negative_emoji",
+        *cols, *kept,
         (F.col("_words.wp") + F.greatest(e, F.lit(0))).alias("positive_score"),
         (F.col("_words.wn") + F.greatest(-e, F.lit(0))).alias("negative_score"),
         e.alias("emoji_score"))
@@ -168,10 +186,4 @@ def score(df: DataFrame, lexicon: Lexicon, text: str = "text", keep_cleaned: boo
     # whole scorer (tokenizer, lexicon lookups and fold) into the filter.
     verdict = F.struct(sentiment_label(p, n).alias("sentiment"),
                        confidence(p, n).alias("confidence"))
-    out = staged.select("*", F.inline(F.array(verdict)))
-    drop = []
-    if not keep_cleaned:
-        drop.append("cleaned")
-    if not keep_emoji_counts:
-        drop += ["positive_emoji", "negative_emoji"]
-    return out.drop(*drop) if drop else out
+    return staged.select("*", F.inline(F.array(verdict)))
