@@ -344,3 +344,41 @@ def test_filters(spark, case):
         acc.msg_id[acc.sentiment == "POSITIVE"])
     high = feed.high_confidence(spark, folder)
     assert sorted(r.msg_id for r in high.collect()) == sorted(acc.msg_id[acc.confidence > 0.7])
+
+
+def python_client_time(raw):
+    """A client time string read by the same rules: epoch millis or ISO 8601, else None."""
+    import datetime as dt
+    import re
+
+    if raw is None:
+        return None
+    s = raw.strip(" ")
+    if re.fullmatch(r"[0-9]{11,14}", s):
+        return dt.datetime.fromtimestamp(int(s) / 1000, dt.timezone.utc)
+    if re.match(r"[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}", s):
+        try:
+            return dt.datetime.fromisoformat(s.removesuffix("Z")).replace(tzinfo=dt.timezone.utc)
+        except ValueError:
+            return None
+    return None
+
+
+def test_late_client_posts(spark, case):
+    folder, _, acc, _ = case
+    got = {r.day: r for r in feed.late_client_posts(spark, folder).collect()}
+    frame = acc.assign(client_at=acc.client_time.map(python_client_time))
+    frame["lag"] = [(r.received_at - pd.Timestamp(r.client_at)).total_seconds() / 3600
+                    if r.client_at is not None else None for r in frame.itertuples()]
+    assert set(got) == set(frame.received_at.dt.date)
+    for day, group in frame.groupby(frame.received_at.dt.date):
+        r = got[day]
+        late = sorted(x for x in group.lag if x is not None and x > 1.0)
+        assert (r.messages, r.unreadable, r.late) == (
+            len(group), int(group.client_at.isna().sum()), len(late)), day
+        if late:
+            assert r.max_late_hours == pytest.approx(late[-1], abs=1e-9)
+            rank = sum(1 for x in late if x <= r.median_late_hours)
+            assert abs(rank - 0.5 * len(late)) <= 0.01 * len(late) + 1
+        else:
+            assert r.median_late_hours is None and r.max_late_hours is None

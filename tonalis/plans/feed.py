@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonalis.functions import scoring
+from tonalis.functions.clock import client_timestamp
 from tonalis.functions.stats import batch_statistics as _statistics
 from tonalis.operators import aggregates as agg
 from tonalis.operators import posts as ops
@@ -230,6 +231,30 @@ def approx_heavy_hashtags(spark: SparkSession, tables_dir: str, share: float = 0
     return agg.heavy_tags(Feed(spark, tables_dir).tags("hashtag"), "hashtag", share)
 
 
+def late_client_posts(spark: SparkSession, tables_dir: str, threshold_hours: float = 1.0,
+                      accuracy: int = 10_000) -> DataFrame:
+    """Per UTC arrival day, how many accepted messages were posted long before they arrived.
+
+    A client stamps its own post time (``client_time``, free text). Messages whose stamp reads
+    as a time and lies more than ``threshold_hours`` before arrival are late; late posts move
+    event-time results after their hour has been reported. Columns: day, messages, unreadable
+    (no readable client time), late, median_late_hours (approximate, over late messages) and
+    max_late_hours. Copies are collapsed on the narrowed rows, never on texts.
+    """
+    rows = accepted_rows(read_tweets(spark, tables_dir)).select(
+        "msg_id", "received_at", client_timestamp(F.col("client_time")).alias("client_at"))
+    unique = collapse_copies(rows)
+    lag_hours = (F.unix_micros("received_at") - F.unix_micros("client_at")) / F.lit(3.6e9)
+    late = F.col("client_at").isNotNull() & (lag_hours > threshold_hours)
+    return (unique.groupBy(F.to_date("received_at").alias("day"))
+            .agg(F.count(F.lit(1)).alias("messages"),
+                 F.count_if(F.col("client_at").isNull()).alias("unreadable"),
+                 F.count_if(late).alias("late"),
+                 F.percentile_approx(F.when(late, lag_hours), 0.5, accuracy)
+                 .alias("median_late_hours"),
+                 F.max(F.when(late, lag_hours)).alias("max_late_hours")))
+
+
 # ---------------------------------------------------------------- rankings and samples
 
 def top_hashtags(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tonalis.functions import scoring, text
+from tonalis.functions.clock import client_timestamp
 from tonalis.functions.stats import label_breakdown
 from tonalis.operators import posts as ops
 from tonalis.operators.validation import accepted_text, text_reject_reason
@@ -177,15 +178,6 @@ def score_tweet_stream(spark: SparkSession, tables_dir: str, output_dir: str | N
     return read_epochs(spark, scores, SCORED_SCHEMA)
 
 
-def client_timestamp(raw) -> F.Column:
-    """The client's post time: ISO 8601 (with 'T' or a space, optional 'Z') or epoch millis."""
-    s = F.trim(raw)
-    millis = F.when(s.rlike(r"^[0-9]{11,14}$"), F.timestamp_millis(s.cast("bigint")))
-    iso = F.when(s.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}"),
-                 F.try_to_timestamp(F.regexp_replace(s, "Z$", "")))
-    return F.coalesce(millis, iso)
-
-
 def event_time_sentiment_stream(spark: SparkSession, tables_dir: str,
                                 output_dir: str | None = None, lateness: str = "2 hours"):
     """Label counts per client-stamped hour, emitted once the watermark closes the hour.
