@@ -17,7 +17,7 @@ from tonalis.operators import posts as ops
 # (text, sentiment, confidence, positive_score, negative_score, emoji_score), worked out by hand
 # from the scoring rules.
 CASES = [
-    ("I love Apache Beam! 🎉", "POSITIVE", 0.75, 3, 0, 2),
+    ("I love this tool! 🎉", "POSITIVE", 0.75, 3, 0, 2),
     ("This is terrible 😡", "NEGATIVE", 0.75, 0, 3, -2),
     ("Great documentation!", "POSITIVE", 0.5, 1, 0, 0),
     ("Horrible experience", "NEGATIVE", 0.5, 0, 1, 0),
@@ -54,7 +54,7 @@ CASES = [
     ("👍🏽", "POSITIVE", 0.667, 2, 0, 2),
     ("good 🎉🎉🎉 bad bad", "POSITIVE", 0.7, 7, 2, 6),
     ("good 🎉🎉🎉🎉 bad bad bad bad bad bad", "POSITIVE", 0.562, 9, 6, 8),
-    ("I love Apache Beam! It's amazing! 🎉 #apachebeam", "POSITIVE", 0.8, 4, 0, 2),
+    ("I love this tool! It's amazing! 🎉 #tooling", "POSITIVE", 0.8, 4, 0, 2),
 ]
 
 

@@ -184,6 +184,6 @@ def score(df: DataFrame, lexicon: Lexicon, text: str = "text", keep_cleaned: boo
     # The label and confidence leave through a one-element generator. A later filter on them
     # then stays above it: pushed below a plain projection, it would carry its own copy of the
     # whole scorer (tokenizer, lexicon lookups and fold) into the filter.
-    verdict = F.struct(sentiment_label(p, n).alias("sentiment"),
+    outcome = F.struct(sentiment_label(p, n).alias("sentiment"),
                        confidence(p, n).alias("confidence"))
-    return staged.select("*", F.inline(F.array(verdict)))
+    return staged.select("*", F.inline(F.array(outcome)))
