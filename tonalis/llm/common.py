@@ -37,17 +37,19 @@ class Workspace:
     def __init__(self, spark: SparkSession, job: str):
         self.spark = spark
         self.folder = f"{ensure_checkpoint_dir(spark).rstrip('/')}/{job}-{uuid.uuid4().hex}"
-        self._written: dict[str, str] = {}
+        self._written: list[tuple[DataFrame, str]] = []
 
     def stage(self, df: DataFrame, name: str) -> DataFrame:
         path = f"{self.folder}/{name}-{len(self._written)}"
         df.write.option("compression", "zstd").parquet(path)
-        self._written[name] = path
-        return self.spark.read.schema(df.schema).parquet(path)
-
-    def drop(self, *names: str) -> None:
-        for name in names:
-            paths.remove_own(self.spark, self._written[name])
+        staged = self.spark.read.schema(df.schema).parquet(path)
+        self._written.append((staged, path))
+        return staged
+
+    def drop(self, *tables: DataFrame) -> None:
+        for staged, path in self._written:
+            if any(staged is table for table in tables):
+                paths.remove_own(self.spark, path)
 
 
 def crc_fold(key: str, folds: int) -> Column:
