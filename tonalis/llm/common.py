@@ -132,12 +132,13 @@ def block_pairs(df: DataFrame, blocks: Column, key: str) -> DataFrame:
     """Deal the rows of a group into blocks so that every two rows meet in some pair of blocks.
 
     ``blocks`` says into how many blocks a row's group is cut; one block is one pair. Adds the
-    columns ``block_a`` and ``block_b``. Memory follows the size of a block, not of a group.
+    row's own ``block`` and the pair, ``block_a`` and ``block_b``. Memory follows the size of a
+    block, not of a group.
     """
     own = F.pmod(F.xxhash64(F.col(key)), F.col("_blocks"))
-    return (df.withColumn("_blocks", blocks.cast("long")).withColumn("_own", own)
+    return (df.withColumn("_blocks", blocks.cast("long")).withColumn("block", own)
             .withColumn("_other", F.explode(F.sequence(F.lit(0).cast("long"),
                                                        F.col("_blocks") - 1)))
-            .withColumn("block_a", F.least("_own", "_other"))
-            .withColumn("block_b", F.greatest("_own", "_other"))
-            .drop("_blocks", "_own", "_other"))
+            .withColumn("block_a", F.least("block", "_other"))
+            .withColumn("block_b", F.greatest("block", "_other"))
+            .drop("_blocks", "_other"))

@@ -3,9 +3,9 @@
 A text is the set of its distinct five-word shingles, and its signature has 64 coordinates; two
 texts agree on a coordinate with the probability of their Jaccard similarity. Texts are posted
 under each coordinate-value pair, pairs used once are dropped, and the rest of a text's postings
-are ordered by use, rarest first. Two texts that agree on at least ``MIN_MATCHES`` coordinates
-must meet within a prefix of that order, so only prefixes are joined, and the whole signatures are
-then counted. Texts joined this way form candidate clusters, in which full shingle sets are
+are ordered by use, rarest first. Two texts that agree on a required number of coordinates must
+meet within a prefix of that order, so only prefixes are joined, and the whole signatures are then
+counted. Texts joined this way form candidate clusters, in which full shingle sets are
 compared exactly. Within a cluster, a text that is already linked is skipped, so a large group of
 copies costs about one comparison for each of its texts.
 
@@ -16,6 +16,7 @@ clusters that are too large for one task are cut into blocks, and every two bloc
 from __future__ import annotations
 
 import hashlib
+import math
 
 import numpy as np
 import pandas as pd
@@ -29,7 +30,7 @@ from tonalis.llm.components import connected_components
 SHINGLE_WORDS = 5
 MIN_PERCENT = 85
 COORDINATES = 64
-MIN_MATCHES = 40
+MISSED_AT_THRESHOLD = 1e-5
 LIST_BLOCK = 4096
 CLUSTER_BLOCK_SHINGLES = 1 << 21
 
@@ -101,8 +102,18 @@ def sketch(docs: DataFrame, text: str) -> DataFrame:
     return docs.withColumn("_s", run(text)).select(*docs.columns, "_s.*").drop(text)
 
 
-def candidate_links(texts: DataFrame, workspace: Workspace,
-                    min_matches: int = MIN_MATCHES) -> DataFrame:
+def required_matches(min_percent: int) -> int:
+    """The most coordinates to ask for so that a pair right at the threshold is hardly missed."""
+    share, missed = min_percent / 100, 0.0
+    for matches in range(COORDINATES + 1):
+        missed += (math.comb(COORDINATES, matches) * share ** matches
+                   * (1 - share) ** (COORDINATES - matches))
+        if missed > MISSED_AT_THRESHOLD:
+            return max(1, matches)
+    return COORDINATES
+
+
+def candidate_links(texts: DataFrame, workspace: Workspace, min_matches: int) -> DataFrame:
     """Links that join all texts (id, posts) which agree on enough coordinates.
 
     Every such pair ends in one component of the links; not every pair is a link itself.
@@ -117,7 +128,7 @@ def candidate_links(texts: DataFrame, workspace: Workspace,
                                            prefix.alias("prefix")), "prefixes")
     listed = joined.select("id", "posts", F.explode("prefix").alias("p")).select(
         "id", "posts", F.col("p.post").alias("post"), F.col("p.uses").alias("uses"))
-    dealt = block_pairs(listed, F.ceil(F.col("uses") / LIST_BLOCK), "id").drop("uses")
+    dealt = block_pairs(listed, F.ceil(F.col("uses") / LIST_BLOCK), "id").drop("uses", "block")
 
     def count(table: pa.Table, starts: np.ndarray) -> pa.Table:
         ids = table.column("id").to_numpy()
@@ -219,7 +230,7 @@ def verified_links(docs: DataFrame, clusters: DataFrame, key: str, text: str,
         pairs = np.array(links, dtype=np.int64).reshape(-1, 2)
         return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
-    return map_groups(dealt.drop("weight"), ["cluster", "block_a", "block_b"], compare,
+    return map_groups(dealt.drop("weight", "block"), ["cluster", "block_a", "block_b"], compare,
                       "a long, b long")
 
 
@@ -229,7 +240,7 @@ def near_duplicates(docs: DataFrame, workspace: Workspace, key: str = "doc_id",
 
     Returns the key, n_shingles and component_id, the smallest key that links reach. ``key`` must
     be unique. Null texts and texts without words are alone. Every link is confirmed on full sets;
-    a pair right at 85 percent is missed with a chance of about one in 100,000.
+    a pair right at the threshold is missed with a chance below one in 100,000.
     """
     sketches = workspace.stage(sketch(docs.select(key, text), text), "sketches")
     classes = workspace.stage(
@@ -237,7 +248,8 @@ def near_duplicates(docs: DataFrame, workspace: Workspace, key: str = "doc_id",
         .agg(F.min(key).alias("id")), "classes")
     distinct = sketches.select(F.col(key).alias("id"), "n_shingles", "posts").join(
         classes.select("id"), "id", "left_semi")
-    clusters = connected_components(candidate_links(distinct, workspace), workspace)
+    clusters = connected_components(
+        candidate_links(distinct, workspace, required_matches(min_percent)), workspace)
     sized = clusters.select(F.col("node").alias("id"), F.col("component").alias("cluster")).join(
         sketches.select(F.col(key).alias("id"), "n_shingles"), "id")
     weights = sized.groupBy("cluster").agg(F.sum("n_shingles").alias("weight"))

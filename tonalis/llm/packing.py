@@ -117,7 +117,8 @@ def tokenize(docs: DataFrame, vocabulary_path: str, end_id: int = END_ID) -> Dat
         return pd.DataFrame({"ids": [i.astype("<u4").tobytes() for i in ids],
                              "n_tokens": [len(i) for i in ids], "curve": hilbert_keys(grid)})
 
-    return docs.select("doc_id", encode("text").alias("t")).select("doc_id", "t.*")
+    return (docs.select("doc_id", F.monotonically_increasing_id().alias("row"),
+                        encode("text").alias("t")).select("doc_id", "row", "t.*"))
 
 
 def stream_positions(tokens: DataFrame, workspace: Workspace) -> DataFrame:
@@ -127,16 +128,16 @@ def stream_positions(tokens: DataFrame, workspace: Workspace) -> DataFrame:
     it. The ranges are written first, so a repeated task can't draw them differently.
     """
     ranges = workspace.stage(
-        tokens.select("doc_id", "n_tokens", "curve", F.xxhash64("doc_id").alias("tie"))
+        tokens.select("row", "n_tokens", "curve", F.xxhash64("row").alias("tie"))
         .repartitionByRange("curve", "tie").withColumn("range", F.spark_partition_id()), "ranges")
     earlier = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     shifts = (ranges.groupBy("range").agg(F.sum("n_tokens").alias("total"))
               .select("range", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("shift")))
-    before = (Window.partitionBy("range").orderBy("curve", "tie", "doc_id")
+    before = (Window.partitionBy("range").orderBy("curve", "tie", "row")
               .rowsBetween(Window.unboundedPreceding, -1))
     return (ranges.withColumn("inside", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)))
             .join(F.broadcast(shifts), "range")
-            .select("doc_id", (F.col("inside") + F.col("shift")).alias("position")))
+            .select("row", (F.col("inside") + F.col("shift")).alias("position")))
 
 
 def pack_documents(docs: DataFrame, vocabulary_path: str, workspace: Workspace,
@@ -144,11 +145,12 @@ def pack_documents(docs: DataFrame, vocabulary_path: str, workspace: Workspace,
     """Cut the token stream of all documents into sequences; one row per piece of a document.
 
     Returns doc_id, start (the document's tokens before the piece), length, ids (the piece's token
-    ids as little-endian 32-bit numbers), doc_tokens, sequence_id and offset. ``doc_id`` must be
-    unique. A null or empty text is a document of the end id alone.
+    ids as little-endian 32-bit numbers), doc_tokens, sequence_id and offset. Repeated rows are
+    packed as often as they come. A null or empty text is a document of the end id alone.
     """
     tokens = workspace.stage(tokenize(docs, vocabulary_path), "tokens")
-    placed = tokens.select("doc_id", "ids").join(stream_positions(tokens, workspace), "doc_id")
+    placed = (tokens.select("row", "doc_id", "ids").join(stream_positions(tokens, workspace), "row")
+              .drop("row"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
