@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 import os
 import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -46,7 +47,7 @@ class WordIds(dict):
         return ids
 
     def encode(self, text: str) -> bytes:
-        return np.array(self.encoding.encode_ordinary(text), dtype="<u4").tobytes()
+        return array("I", self.encoding.encode_ordinary(text)).tobytes()
 
 
 def encode_text(text: str, words: WordIds) -> np.ndarray:
