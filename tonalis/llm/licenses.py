@@ -44,19 +44,24 @@ def plain_words(text: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), SEPARATORS, " "))
 
 
-def phrase_starts(words: Column, phrase: str) -> Column:
-    """Positions, from 0, at which the words of a phrase stand one after the other."""
+def phrase_starts(plain: Column, phrase: str) -> Column:
+    """Positions, from 0, at which the words of a phrase stand one after the other.
+
+    The text is split once: its words are bound to a variable before the search looks at them.
+    """
     parts = phrase.split(" ")
-    last = F.size(words) - len(parts)
-    places = F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>"))
 
-    def starts(i: Column) -> Column:
-        same = F.get(words, i) == parts[0]
-        for k, part in enumerate(parts[1:], start=1):
-            same = same & (F.get(words, i + k) == part)
-        return same
+    def search(words: Column) -> Column:
+        def starts(i: Column) -> Column:
+            same = F.get(words, i) == parts[0]
+            for k, part in enumerate(parts[1:], start=1):
+                same = same & (F.get(words, i + k) == part)
+            return same
+
+        last = F.greatest(F.size(words) - len(parts), F.lit(0))
+        return F.filter(F.sequence(F.lit(0), last), starts)
 
-    return F.filter(places, starts)
+    return F.flatten(F.transform(F.array(F.split(plain, " ")), search))
 
 
 def find_phrases(df: DataFrame, plain: str, phrases: dict[str, str] = PHRASES) -> DataFrame:
@@ -68,7 +73,7 @@ def find_phrases(df: DataFrame, plain: str, phrases: dict[str, str] = PHRASES) -
     places = []
     for phrase, label in phrases.items():
         name = F.lit(label).alias("label")
-        found = F.transform(phrase_starts(F.split(plain, " "), phrase),
+        found = F.transform(phrase_starts(F.col(plain), phrase),
                             lambda i: F.struct(i.cast("long").alias("start"), name))
         places.append(F.when(F.contains(padded, F.lit(f" {phrase} ")), found)
                       .otherwise(F.array().cast("array<struct<start:bigint,label:string>>")))
