@@ -86,7 +86,7 @@ def word_scores(toks, pos_words, neg_words, negators):
 
 def score(text: str, lex) -> dict:
     c = clean(text)
-    toks = tokens(c, lex["pos_emoji"] + lex["neg_emoji"])
+    toks = tokens(c, lex["pos_emoji"] + lex["neg_emoji"] + lex["unrated_emoji"])
     wp, wn = word_scores(toks, set(lex["pos_words"]), set(lex["neg_words"]), set(lex["negators"]))
     pe = sum(text.count(e) for e in lex["pos_emoji"])
     ne = sum(text.count(e) for e in lex["neg_emoji"])
@@ -105,8 +105,12 @@ def score(text: str, lex) -> dict:
 
 
 def lexicon_dict(rows) -> dict:
-    lex = dict(pos_words=[], neg_words=[], negators=[], pos_emoji=[], neg_emoji=[])
+    lex = dict(pos_words=[], neg_words=[], negators=[], pos_emoji=[], neg_emoji=[],
+               unrated_words=[], unrated_emoji=[])
     for term, kind, polarity in rows:
+        if polarity is None and kind != "negator":
+            lex["unrated_words" if kind == "word" else "unrated_emoji"].append(term)
+            continue
         if kind == "word":
             lex["pos_words" if polarity == "POSITIVE" else "neg_words"].append(term)
         elif kind == "negator":

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import os
 
+import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
 
@@ -34,6 +35,12 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def lexicon_of(folder: str) -> list[tuple]:
+    """The (term, kind, polarity) rows of a folder's own lexicon."""
+    return [tuple(None if pd.isna(v) else v for v in row) for row in pd.read_parquet(
+        os.path.join(folder, "lexicon.parquet"))[["term", "kind", "polarity"]].itertuples(index=False)]
+
+
 @pytest.fixture(scope="session")
 def lexicon_rows(spark):
     df = spark.read.parquet(os.path.join(tables("sf0.001"), "lexicon.parquet"))

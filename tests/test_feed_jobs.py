@@ -8,7 +8,7 @@ from fractions import Fraction
 
 import pandas as pd
 import pytest
-from conftest import DATA_DIR, tables
+from conftest import DATA_DIR, lexicon_of, tables
 
 import brute
 from tonalis.plans import feed
@@ -17,10 +17,10 @@ FOLDERS = [os.path.join(DATA_DIR, "odd"), tables("sf0.001")]
 
 
 @pytest.fixture(scope="module", params=FOLDERS, ids=["odd", "sf0.001"])
-def case(request, lexicon_rows):
+def case(request):
     """(folder, accepted messages as a pandas frame with brute-force scores)."""
     folder = request.param
-    lex = brute.lexicon_dict(lexicon_rows)
+    lex = brute.lexicon_dict(lexicon_of(folder))
     raw = pd.read_parquet(os.path.join(folder, "tweets.parquet"))
     unique = raw.drop_duplicates("msg_id")
     acc = unique[unique.text.map(brute.accepted)].copy()
@@ -204,7 +204,7 @@ def test_sample_by_sentiment(spark, case):
 def test_lexicon_term_usage(spark, case):
     folder, _, acc, lex = case
     plain, negated, posts = (collections.Counter() for _ in range(3))
-    words = set(lex["pos_words"]) | set(lex["neg_words"])
+    words = set(lex["pos_words"] + lex["neg_words"] + lex["unrated_words"])
     for toks in acc.tokens:
         for i, t in enumerate(toks):
             if t in words:
@@ -221,7 +221,7 @@ def test_lexicon_term_usage(spark, case):
 def test_emoji_usage(spark, case):
     folder, _, acc, lex = case
     want = []
-    for term in lex["pos_emoji"] + lex["neg_emoji"]:
+    for term in lex["pos_emoji"] + lex["neg_emoji"] + lex["unrated_emoji"]:
         counts = [t.count(term) for t in acc.text]
         want.append((term, sum(counts), sum(1 for c in counts if c)))
     assert rows(feed.emoji_usage(spark, folder), "term", "occurrences", "posts") == sorted(want)
@@ -229,7 +229,7 @@ def test_emoji_usage(spark, case):
 
 def test_post_features_and_summary(spark, case):
     folder, _, acc, lex = case
-    emoji = lex["pos_emoji"] + lex["neg_emoji"]
+    emoji = lex["pos_emoji"] + lex["neg_emoji"] + lex["unrated_emoji"]
     want = sorted((int(m), len(brute.split_ws(t)), "#" in t, "@" in t, any(e in t for e in emoji))
                   for m, t in zip(acc.msg_id, acc.text))
     got = rows(feed.post_features(spark, folder), "msg_id", "word_count", "has_hashtag",

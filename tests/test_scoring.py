@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 import brute
 from tonalis.functions import scoring
 from tonalis.lexicon import Lexicon
+from tonalis.operators import aggregates as agg
 from tonalis.operators import posts as ops
 
 # (text, sentiment, confidence, positive_score, negative_score, emoji_score), worked out by hand
@@ -163,3 +164,15 @@ def test_repartitioning_changes_nothing(spark, lexicon):
     a = ops.score_posts(df, lexicon).select("msg_id", "sentiment", "confidence")
     b = ops.score_posts(df.repartition(7), lexicon).select("msg_id", "sentiment", "confidence")
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_terms_without_polarity_are_listed_but_score_for_neither_side(spark):
+    lexicon = Lexicon.from_rows([("good", "word", "POSITIVE"), ("odd", "word", None),
+                                 ("👎", "emoji", None)])
+    assert lexicon.unrated_words == ("odd",) and lexicon.emoji == ("👎",)
+    posts = spark.createDataFrame([(1, "odd 👎 odd")], "msg_id BIGINT, text STRING")
+    row = ops.score_posts(posts, lexicon).first()
+    assert (row.positive_score, row.negative_score, row.sentiment) == (0, 0, "NEUTRAL")
+    usage = agg.lexicon_term_usage(ops.tokenize(posts, lexicon), lexicon)
+    assert {(r.term, r.polarity, r.plain) for r in usage.collect()} == {
+        ("good", "POSITIVE", 0), ("odd", None, 2)}

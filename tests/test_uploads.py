@@ -149,3 +149,22 @@ def test_rejects_and_ingest_partition_uploads(spark, upload_table, tmp_path):
     assert sorted((r.upload_id, r.seq, r.text) for r in posts) == want
     assert {r.upload_id for r in posts}.isdisjoint(rejects)
     assert {r.upload_id for r in posts} | set(rejects) == set(expected)
+
+
+@pytest.mark.parametrize("content, reason, posts", [
+    ('["a"] x', "invalid_json", None),
+    ('["a"]["b"]', "invalid_json", None),
+    (' [ ] ', "no_posts", []),
+    ('["a", {"text": "b", "text": "c"}, ["d"]]', "invalid_element", ["a", "c", None]),
+    ('["a]", "b"] \n', None, ["a]", "b"]),
+    ('{"text": "a"}', "not_array", None),
+    ('{"text": "a"} x', "invalid_json", None),
+    ('1, 2', "invalid_json", None),
+    ("['a']", "invalid_json", None),
+])
+def test_json_file_must_be_one_array_and_nothing_else(spark, content, reason, posts):
+    row = spark.createDataFrame(
+        [(1, None, "file", "posts.json", content.encode())],
+        "upload_id BIGINT, uploaded_at TIMESTAMP, route STRING, filename STRING, content BINARY")
+    found = src.parse_uploads(row).first()
+    assert (found.reason, found.posts) == (reason, posts)

@@ -5,8 +5,8 @@ sets inside the plan, so every post is scored by JVM-side expressions without a
 broadcast in all but name, so its size is checked before it is collected: a table of more than
 ``MAX_LITERAL_TERMS`` rows is refused with ``LexiconTooLarge`` instead of being inlined.
 
-A row whose polarity is missing takes it from the service's published lexicon below when the
-term is listed there; otherwise the row carries no polarity and is left out of scoring.
+A word or emoji without a polarity stays a listed term: it is counted in usage tables and its
+emoji is kept in tokens, but it scores for neither side.
 """
 
 from __future__ import annotations
@@ -18,33 +18,6 @@ from pyspark.sql import DataFrame
 # Lexicons larger than this are not inlined into the plan as literals.
 MAX_LITERAL_TERMS = 20_000
 
-# The service's published scoring lexicon: positive words, negative words, negators, positive
-# emoji and negative emoji.
-DEFAULT_POSITIVE_WORDS = (
-    "love", "great", "excellent", "amazing", "awesome", "fantastic",
-    "brilliant", "wonderful", "happy", "excited", "best", "good",
-    "beautiful", "perfect", "grateful", "thanks", "helpful", "easy",
-    "revolutionary", "successful", "achievement", "proud", "enjoying",
-    "intuitive", "clean", "efficient", "appreciate", "inspiring",
-    "outstanding", "incredible", "superb", "delighted", "impressive")
-DEFAULT_NEGATIVE_WORDS = (
-    "hate", "terrible", "worst", "horrible", "bad", "annoying",
-    "frustrated", "angry", "broken", "fail", "disappointed", "disaster",
-    "exhausted", "stressed", "confused", "difficult", "unreliable",
-    "buggy", "slow", "complicated", "waste", "embarrassing", "nightmare",
-    "devastating", "poor", "confusing", "ignored", "issues", "awful",
-    "useless", "pathetic", "sucks", "annoyed", "irritating")
-DEFAULT_NEGATORS = (
-    "not", "no", "never", "neither", "nobody", "nothing",
-    "don't", "doesn't", "didn't", "won't", "wouldn't", "can't")
-DEFAULT_POSITIVE_EMOJI = ("😊", "🎉", "😃", "😄", "❤️", "👍", "🎓", "✨", "🌟", "💪", "🔥", "✅")
-DEFAULT_NEGATIVE_EMOJI = ("😡", "😢", "😞", "😠", "💔", "👎", "😰", "😤", "😭", "😩", "❌")
-
-DEFAULT_POLARITY = {
-    **{t: "POSITIVE" for t in DEFAULT_POSITIVE_WORDS + DEFAULT_POSITIVE_EMOJI},
-    **{t: "NEGATIVE" for t in DEFAULT_NEGATIVE_WORDS + DEFAULT_NEGATIVE_EMOJI},
-}
-
 
 class LexiconTooLarge(ValueError):
     """Raised when a lexicon is too large to inline as literals."""
@@ -57,6 +30,8 @@ class Lexicon:
     negators: tuple[str, ...]
     positive_emoji: tuple[str, ...]
     negative_emoji: tuple[str, ...]
+    unrated_words: tuple[str, ...] = ()
+    unrated_emoji: tuple[str, ...] = ()
 
     @classmethod
     def from_dataframe(cls, df: DataFrame, max_terms: int = MAX_LITERAL_TERMS) -> Lexicon:
@@ -72,10 +47,6 @@ class Lexicon:
         for term, kind, polarity in rows:
             if term is None or kind is None:
                 continue
-            if kind != "negator" and polarity is None:
-                polarity = DEFAULT_POLARITY.get(term)
-                if polarity is None:
-                    continue
             groups.setdefault((kind, polarity if kind != "negator" else None), []).append(term)
 
         def terms(kind, polarity):
@@ -87,21 +58,13 @@ class Lexicon:
             negators=terms("negator", None),
             positive_emoji=terms("emoji", "POSITIVE"),
             negative_emoji=terms("emoji", "NEGATIVE"),
+            unrated_words=terms("word", None),
+            unrated_emoji=terms("emoji", None),
         )
 
-    @classmethod
-    def default(cls) -> Lexicon:
-        """The published lexicon, for callers without a lexicon table."""
-        rows = ([(t, "word", "POSITIVE") for t in DEFAULT_POSITIVE_WORDS]
-                + [(t, "word", "NEGATIVE") for t in DEFAULT_NEGATIVE_WORDS]
-                + [(t, "negator", None) for t in DEFAULT_NEGATORS]
-                + [(t, "emoji", "POSITIVE") for t in DEFAULT_POSITIVE_EMOJI]
-                + [(t, "emoji", "NEGATIVE") for t in DEFAULT_NEGATIVE_EMOJI])
-        return cls.from_rows(rows)
-
     @property
     def emoji(self) -> tuple[str, ...]:
-        return self.positive_emoji + self.negative_emoji
+        return self.positive_emoji + self.negative_emoji + self.unrated_emoji
 
     @property
     def emoji_code_points(self) -> tuple[str, ...]:
@@ -110,4 +73,5 @@ class Lexicon:
 
     def size(self) -> int:
         return (len(self.positive_words) + len(self.negative_words) + len(self.negators)
+                + len(self.unrated_words)
                 + len(self.emoji))

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonalis.functions import scoring
+from tonalis.functions.clock import utc_day, utc_hour
 from tonalis.functions.stats import label_breakdown, mean_confidence
-from tonalis.functions.text import literal_pattern
 from tonalis.lexicon import Lexicon
 
 
@@ -44,7 +44,7 @@ def sentiment_by(scored: DataFrame, key: str, count_name: str = "posts") -> Data
 
 
 def hourly_sentiment(scored: DataFrame, ts: str = "received_at") -> DataFrame:
-    hourly = scored.withColumn("hour_start", F.date_trunc("hour", F.col(ts)))
+    hourly = scored.withColumn("hour_start", utc_hour(F.col(ts)))
     return label_breakdown(hourly, "hour_start", count_name="total")
 
 
@@ -65,7 +65,7 @@ def feature_summary(features: DataFrame) -> DataFrame:
 def approx_distinct_daily(rows: DataFrame, value: str, name: str, ts: str = "received_at",
                           rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ distinct counts per UTC day (relative standard deviation ``rsd``)."""
-    return (rows.groupBy(F.to_date(F.col(ts)).alias("day"))
+    return (rows.groupBy(utc_day(F.col(ts)).alias("day"))
             .agg(F.approx_count_distinct(value, rsd).alias(name))
             .filter(F.col(name).isNotNull()))
 
@@ -96,7 +96,8 @@ def term_table(spark, terms) -> DataFrame:
     A lexicon is a few dozen rows, so the table is folded into the plan instead of being
     shipped from Python, which would start a Python worker in every task that reads it.
     """
-    rows = [F.struct(F.lit(t).alias("term"), F.lit(p).alias("polarity")) for t, p in terms]
+    rows = [F.struct(F.lit(t).alias("term"), F.lit(p).cast("string").alias("polarity"))
+            for t, p in terms]
     if not rows:
         return spark.range(0).select(F.lit(None).cast("string").alias("term"),
                                      F.lit(None).cast("string").alias("polarity"))
@@ -116,7 +117,7 @@ def lexicon_term_usage(tokenized: DataFrame, lexicon: Lexicon, key: str = "msg_i
                     F.slice(toks, 1, F.greatest(F.size(toks) - 1, F.lit(0))))
     pairs = tokenized.select(key, F.posexplode(F.arrays_zip(toks.alias("t"), prev.alias("p")))
                              .alias("pos", "z"))
-    words = list(lexicon.positive_words + lexicon.negative_words)
+    words = list(lexicon.positive_words + lexicon.negative_words + lexicon.unrated_words)
     hits = (pairs.filter(F.col("z.t").isin(*words))
             .select(key, "pos", F.col("z.t").alias("term"),
                     F.coalesce(F.col("z.p").isin(*lexicon.negators), F.lit(False))
@@ -132,7 +133,8 @@ def lexicon_term_usage(tokenized: DataFrame, lexicon: Lexicon, key: str = "msg_i
         F.sum("plain").alias("plain"), F.sum("negated").alias("negated"),
         F.count(F.lit(1)).alias("posts"))
     terms = term_table(spark, [(t, scoring.POSITIVE) for t in lexicon.positive_words]
-                       + [(t, scoring.NEGATIVE) for t in lexicon.negative_words])
+                       + [(t, scoring.NEGATIVE) for t in lexicon.negative_words]
+                       + [(t, None) for t in lexicon.unrated_words])
     return (terms.join(usage, "term", "left")
             .select("term", "polarity",
                     *[F.coalesce(F.col(c), F.lit(0).cast("bigint")).alias(c)
@@ -147,7 +149,8 @@ def emoji_usage(posts: DataFrame, lexicon: Lexicon, key: str = "msg_id",
     """
     spark = posts.sparkSession
     terms = ([(t, scoring.POSITIVE) for t in lexicon.positive_emoji]
-             + [(t, scoring.NEGATIVE) for t in lexicon.negative_emoji])
+             + [(t, scoring.NEGATIVE) for t in lexicon.negative_emoji]
+             + [(t, None) for t in lexicon.unrated_emoji])
     counts = F.array(*[F.struct(F.lit(t).alias("term"),
                                 scoring.term_occurrences(F.col("text"), t).alias("n"))
                        for t, _ in terms])
@@ -163,7 +166,3 @@ def emoji_usage(posts: DataFrame, lexicon: Lexicon, key: str = "msg_id",
             .select("term", "polarity",
                     F.coalesce("occurrences", F.lit(0).cast("bigint")).alias("occurrences"),
                     F.coalesce("posts", F.lit(0).cast("bigint")).alias("posts")))
-
-
-def emoji_pattern(terms) -> str:
-    return "|".join(literal_pattern(t) for t in sorted(terms, key=len, reverse=True))

@@ -67,7 +67,7 @@ def sample_per_label(rows: DataFrame, n: int = 10, seed: int = 42, key: str = "m
     Ordering by a seeded hash of the key and keeping the n smallest is a uniform sample of
     fixed size; the same seed and input give the same rows.
     """
-    rows = rows.withColumn("_sample_key", sample_key(seed, *partition, key))
+    rows = rows.withColumn("_sample_key", sample_key(seed, key))
     picked = first_n_per_label(rows, [F.col("_sample_key"), F.col(key)], n=n, labels=labels,
                                key=key, partition=partition)
     return picked.drop("_sample_key")

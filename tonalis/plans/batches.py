@@ -18,7 +18,7 @@ from tonalis.operators import posts as ops
 from tonalis.operators.validation import posts_from_batches as _posts_from_batches
 from tonalis.operators.validation import validate_batches as _validate_batches
 from tonalis.plans import reports
-from tonalis.plans.history import append_history
+from tonalis.plans.history import append_history, default_history
 from tonalis.session import new_job_dir, spread
 from tonalis.sources.tables import read_batches, read_lexicon
 
@@ -49,7 +49,7 @@ def score_items(items: DataFrame, lexicon) -> DataFrame:
     Items are spread over the cluster first: a table of requests may be a few row groups,
     while its items are many times as many rows.
     """
-    scored = ops.score_posts(spread(items), lexicon)
+    scored = ops.score_posts(spread(items, "batch_id", "pos"), lexicon)
     return scored.withColumn("analysis_timestamp", F.col("submitted_at"))
 
 
@@ -94,7 +94,7 @@ def analyze_batches(spark: SparkSession, tables_dir: str, output_dir: str | None
                     history_path: str | None = None) -> DataFrame:
     """Serve the statistics route: validate, score, log to history, and return statistics."""
     job = new_job_dir(spark, "analyze_batches", output_dir)
-    history = history_path or os.path.join(job, "history")
+    history = history_path or default_history(spark)
     return serve_statistics_route(read_batches(spark, tables_dir),
                                   read_lexicon(spark, tables_dir), job, history)
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonalis.functions import scoring
-from tonalis.functions.clock import client_timestamp
+from tonalis.functions.clock import client_timestamp, utc_day
 from tonalis.functions.stats import batch_statistics as _statistics
 from tonalis.operators import aggregates as agg
 from tonalis.operators import posts as ops
@@ -183,7 +183,7 @@ def hourly_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
     labels = Feed(spark, tables_dir).labels("received_at")
-    return _statistics(labels.withColumn("day", F.to_date("received_at")), "day")
+    return _statistics(labels.withColumn("day", utc_day(F.col("received_at"))), "day")
 
 
 def confidence_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -196,7 +196,7 @@ def feature_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_hashtag_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     occ = Feed(spark, tables_dir).tags("hashtag", "received_at")
-    return (occ.groupBy(F.to_date("received_at").alias("day"), "hashtag")
+    return (occ.groupBy(utc_day(F.col("received_at")).alias("day"), "hashtag")
             .agg(F.count(F.lit(1)).alias("count")))
 
 
@@ -246,7 +246,7 @@ def late_client_posts(spark: SparkSession, tables_dir: str, threshold_hours: flo
     unique = collapse_copies(rows)
     lag_hours = (F.unix_micros("received_at") - F.unix_micros("client_at")) / F.lit(3.6e9)
     late = F.col("client_at").isNotNull() & (lag_hours > threshold_hours)
-    return (unique.groupBy(F.to_date("received_at").alias("day"))
+    return (unique.groupBy(utc_day(F.col("received_at")).alias("day"))
             .agg(F.count(F.lit(1)).alias("messages"),
                  F.count_if(F.col("client_at").isNull()).alias("unreadable"),
                  F.count_if(late).alias("late"),
@@ -279,7 +279,7 @@ def top_hashtags_by_sentiment(spark: SparkSession, tables_dir: str, k: int = 10)
 
 def daily_top_hashtags(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     occ = Feed(spark, tables_dir).tags("hashtag", "received_at")
-    occ = occ.withColumn("day", F.to_date("received_at"))
+    occ = occ.withColumn("day", utc_day(F.col("received_at")))
     counts = ranking.first_seen_counts(occ, "hashtag", keys=("day",))
     return ranking.rank_by_count_then_first_seen(counts, "hashtag", keys=("day",), k=k)
 

@@ -16,7 +16,7 @@ from tonalis.functions.stats import distribution
 from tonalis.operators import posts as ops
 from tonalis.operators.validation import posts_from_batches
 from tonalis.plans.feed import Feed
-from tonalis.session import new_job_dir, spread
+from tonalis.session import output_root, spread
 from tonalis.sources.tables import read_batches
 
 HISTORY_COLUMNS = ("origin", "origin_id", "pos", "text", "sentiment", "analysis_timestamp")
@@ -30,7 +30,7 @@ def history_records(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.lit(0).alias("pos"), "text", "sentiment",
         F.col("received_at").alias("analysis_timestamp"))
     batches = read_batches(spark, tables_dir).filter(F.col("route") == "batch")
-    items = ops.score_posts(spread(posts_from_batches(batches)), feed.lexicon,
+    items = ops.score_posts(spread(posts_from_batches(batches), "batch_id", "pos"), feed.lexicon,
                             keep_cleaned=False)
     batch = items.select(F.lit("batch").alias("origin"), F.col("batch_id").alias("origin_id"),
                          "pos", "text", "sentiment",
@@ -38,6 +38,11 @@ def history_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return single.unionByName(batch)
 
 
+def default_history(spark: SparkSession) -> str:
+    """The history table that all runs of a session's output folder extend."""
+    return os.path.join(output_root(spark), "history")
+
+
 def append_history(records: DataFrame, history_path: str, run_id: str,
                    replace: bool = False) -> DataFrame:
     """Append records under ``run_id`` and return what this run appended.
@@ -59,7 +64,7 @@ def append_history(records: DataFrame, history_path: str, run_id: str,
 def history_log(spark: SparkSession, tables_dir: str, history_path: str | None = None,
                 run_id: str | None = None) -> DataFrame:
     """Log this run's records to the history table (appending) and return them."""
-    path = history_path or os.path.join(new_job_dir(spark, "history"), "history")
+    path = history_path or default_history(spark)
     return append_history(history_records(spark, tables_dir), path,
                           run_id or f"log_{uuid.uuid4().hex[:12]}")
 

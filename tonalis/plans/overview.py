@@ -20,9 +20,10 @@ def source_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Batch statistics per origin: 'single' feed messages, 'batch' items, 'file' posts."""
     feed = Feed(spark, tables_dir)
     single = feed.labels().select(F.lit("single").alias("origin"), "sentiment", "confidence")
-    items = posts_from_batches(read_batches(spark, tables_dir)).select("text")
+    items = posts_from_batches(read_batches(spark, tables_dir))
+    items = spread(items, "batch_id", "pos").select("text")
     files = src.ingest_uploads(spread_uploads(spark, tables_dir)).select("text")
-    scored = [ops.score_posts(spread(df), feed.lexicon, keep_cleaned=False)
+    scored = [ops.score_posts(df, feed.lexicon, keep_cleaned=False)
               .select(F.lit(origin).alias("origin"), "sentiment", "confidence")
               for origin, df in (("batch", items), ("file", files))]
     return batch_statistics(single.unionByName(scored[0]).unionByName(scored[1]), "origin")

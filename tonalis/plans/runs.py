@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tonalis.operators.validation import accepted_rows, collapse_copies
 from tonalis.plans import reports
 from tonalis.plans.feed import Feed
+from tonalis.functions.clock import utc_day
 from tonalis.functions.stats import batch_statistics
 from tonalis.session import new_job_dir
 
@@ -116,7 +117,7 @@ def daily_report_runs(spark: SparkSession, tables_dir: str, output_dir: str | No
     """One report run per UTC arrival day, named ``day_YYYYMMDD``; a receipt row per day."""
     out = new_job_dir(spark, "reports", output_dir)
     feed = Feed(spark, tables_dir)
-    day = F.to_date("received_at")
+    day = utc_day(F.col("received_at"))
     scored = _scored_feed(feed, "received_at").withColumn(
         "run_id", F.concat(F.lit("day_"), F.date_format(day, "yyyyMMdd"))).withColumn("day", day)
     staged = reports.stage(scored, os.path.join(out, f"_scored_days_{uuid.uuid4().hex[:6]}"))

@@ -39,7 +39,7 @@ def spread_uploads(spark: SparkSession, tables_dir: str, route: str | None = Non
     uploads = read_uploads(spark, tables_dir)
     if route is not None:
         uploads = uploads.filter(F.col("route") == route)
-    return spread(uploads)
+    return spread(uploads, "upload_id")
 
 
 def read_text_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -67,7 +67,7 @@ def upload_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def score_upload_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     posts = src.ingest_uploads(spread_uploads(spark, tables_dir))
-    return ops.score_posts(spread(posts), read_lexicon(spark, tables_dir)).select(
+    return ops.score_posts(posts, read_lexicon(spark, tables_dir)).select(
         *UPLOAD_SCORE_COLUMNS)
 
 
@@ -79,7 +79,7 @@ def file_summaries(parsed: DataFrame, lexicon, cap: int = src.MAX_FILE_POSTS, k:
     # are computed once and checkpointed to the session's reliable checkpoint folder, so the
     # three branches neither parse nor score again, and a lost executor costs no recomputation.
     ensure_checkpoint_dir(posts.sparkSession)
-    scored = ops.score_posts(spread(posts), lexicon).checkpoint()
+    scored = ops.score_posts(posts, lexicon).checkpoint()
     stats = batch_statistics(scored, "upload_id", total_name="total_analyzed")
 
     occ = ops.explode_tags(scored, "hashtag", keys=("upload_id", "seq"))
@@ -137,7 +137,7 @@ def file_report_runs(spark: SparkSession, tables_dir: str, output_dir: str | Non
     posts = src.ingest_uploads(None, cap, parsed)
     run_id = F.concat(F.lit("file_"), F.col("upload_id").cast("string"), F.lit(f"_{token}"))
     scored = reports.stage(
-        ops.score_posts(spread(posts), read_lexicon(spark, tables_dir)).withColumn("run_id", run_id),
+        ops.score_posts(posts, read_lexicon(spark, tables_dir)).withColumn("run_id", run_id),
         os.path.join(out, f"_scored_{token}"))
     reports.write_report_runs(scored, out, key="seq", k=k, n=n, seed=seed)
     receipts = reports.run_receipts(scored, keys=("upload_id",))

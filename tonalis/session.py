@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import datetime as _dt
 import os
-import re
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "spark.tonalis.outputDir"
+SCAN_PARTITIONS_CONF = "spark.tonalis.scanPartitions"
 
 
 def _checkpoint_dir(spark: SparkSession) -> str | None:
@@ -60,23 +60,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return ckpt
 
 
-_SHUFFLING_NODES = re.compile(
-    r"^[\s:+|-]*(Repartition\w*|Aggregate|Join|Window|WindowGroupLimit|Sort|Deduplicate\w*)\b",
-    re.M)
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows over the cluster before costly work on them.
 
-
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin repartition a scan that has fewer partitions than the cluster has cores.
-
-    Large inputs come in many splits and are left alone; a small table stored as one row group
-    would otherwise be scored by a single task. A plan that already shuffles is left alone too:
-    its rows are spread over the shuffle partitions, and counting the partitions of an adaptive
-    plan would run its earlier stages.
+    Rows that hold many posts, such as uploads and requests, are dealt by ``keys`` at every size.
+    ``spark.tonalis.scanPartitions`` sets the number of partitions and also deals plain scans,
+    which otherwise keep the splits of their files.
     """
-    spark = df.sparkSession
-    target = min_partitions or spark.sparkContext.defaultParallelism
-    if _SHUFFLING_NODES.search(df._jdf.queryExecution().optimizedPlan().toString()):
-        return df
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    partitions = df.sparkSession.conf.get(SCAN_PARTITIONS_CONF, None)
+    if partitions:
+        return df.repartition(int(partitions), *keys)
+    return df.repartition(*keys) if keys else df

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tonalis.functions import scoring, text
-from tonalis.functions.clock import client_timestamp
+from tonalis.functions.clock import client_timestamp, utc_hour
 from tonalis.functions.stats import label_breakdown
 from tonalis.operators import posts as ops
 from tonalis.operators.validation import accepted_text, text_reject_reason
@@ -36,6 +36,7 @@ SCORED_SCHEMA = ("msg_id BIGINT, tweet STRING, sentiment STRING, confidence DOUB
                  "analysis_timestamp TIMESTAMP")
 OVERVIEW_SCHEMA = ("total_analyzed BIGINT, sentiment_distribution MAP<STRING,BIGINT>, "
                    "last_analysis TIMESTAMP")
+CLOCK_TOLERANCE = "INTERVAL 5 MINUTES"
 EVENT_SCHEMA = ("hour_start TIMESTAMP, hour_end TIMESTAMP, total BIGINT, positive BIGINT, "
                 "negative BIGINT, neutral BIGINT")
 
@@ -134,7 +135,7 @@ def hourly_sentiment_stream(spark: SparkSession, tables_dir: str, output_dir: st
     """Per arrival hour label counts; no watermark, so no accepted message is ever dropped."""
     job = StreamJob(spark, "hourly_sentiment_stream", output_dir)
     labels = label_stream(spark, tables_dir, "received_at").withColumn(
-        "hour_start", F.date_trunc("hour", "received_at"))
+        "hour_start", utc_hour(F.col("received_at")))
     return _complete(job, label_breakdown(labels, "hour_start", count_name="total"), "hourly",
                      HOURLY_SCHEMA)
 
@@ -183,13 +184,15 @@ def event_time_sentiment_stream(spark: SparkSession, tables_dir: str,
     """Label counts per client-stamped hour, emitted once the watermark closes the hour.
 
     Posts whose client time is older than the watermark (latest client time seen minus
-    ``lateness``) are dropped as too late, as are posts without a readable client time.
+    ``lateness``) are dropped as too late, as are posts without a readable client time. So are
+    posts stamped after their arrival by more than a clock's error: one such stamp would close
+    every hour before it.
     """
     job = StreamJob(spark, "event_time_sentiment_stream", output_dir)
     lexicon = read_lexicon(spark, tables_dir)
     rows = (feed_stream(spark, tables_dir).filter(accepted_text(F.col("text")))
             .withColumn("event_time", client_timestamp(F.col("client_time")))
-            .filter(F.col("event_time").isNotNull())
+            .filter(F.col("event_time") <= F.col("received_at") + F.expr(CLOCK_TOLERANCE))
             .withWatermark("event_time", lateness)
             .dropDuplicatesWithinWatermark(["msg_id"]))
     scored = ops.score_posts(rows.select("msg_id", "event_time", "text"), lexicon,
