@@ -6,7 +6,7 @@ import re
 
 from conftest import tables
 
-from tonalis.plans import feed
+from tonalis.plans import feed, history
 
 
 def physical(df) -> str:
@@ -28,6 +28,19 @@ def test_grouped_counts_aggregate_before_the_shuffle(spark):
         assert "HashAggregate" in plan[:exchange] and "HashAggregate" in plan[exchange:]
 
 
+def test_tag_jobs_do_not_score(spark):
+    for job in (feed.hashtag_counts, feed.top_mentions, feed.daily_top_hashtags):
+        assert "aggregate(" not in physical(job(spark, tables("sf0.001")))
+    assert "aggregate(" in physical(feed.hashtag_sentiment(spark, tables("sf0.001")))
+
+
+def test_results_without_texts_shuffle_none(spark):
+    for job in (history.history_overview, feed.sentiment_counts, feed.hashtag_counts):
+        plan = job(spark, tables("sf0.001"))._jdf.queryExecution().executedPlan()
+        keys = re.findall(r"Exchange hashpartitioning\((.*?)\), \w+", plan.toString())
+        assert not any(re.search(r"\btext#", k) for k in keys)
+
+
 def test_scans_read_only_the_columns_they_need(spark):
     plan = physical(feed.sentiment_counts(spark, tables("sf0.001")))
     schemas = re.findall(r"ReadSchema: struct<([^>]*)>", plan)

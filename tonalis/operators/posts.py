@@ -6,7 +6,7 @@ occurrence) per input row. None of them shuffles.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonalis.functions import scoring, text
@@ -45,12 +45,15 @@ def emoji_score(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
         "emoji_score", (F.col("positive_emoji") - F.col("negative_emoji")) * 2)
 
 
-def explode_tags(scored: DataFrame, kind: str, keys=("msg_id",), extra=()) -> DataFrame:
-    """One row per '#word' (kind 'hashtag') or '@word' (kind 'mention') match in cleaned."""
-    matches = text.hashtags(F.col("cleaned")) if kind == "hashtag" else text.mentions(
-        F.col("cleaned"))
-    return scored.select(*keys, *extra, "sentiment",
-                         F.posexplode(matches).alias("pos", kind))
+def tag_array(kind: str) -> Column:
+    """All '#word' (kind 'hashtag') or '@word' (kind 'mention') matches in cleaned, in order."""
+    find = text.hashtags if kind == "hashtag" else text.mentions
+    return find(F.col("cleaned"))
+
+
+def explode_tags(posts: DataFrame, kind: str, keys=("msg_id",), extra=("sentiment",)) -> DataFrame:
+    """One row per tag of each post, with its position."""
+    return posts.select(*keys, *extra, F.posexplode(tag_array(kind)).alias("pos", kind))
 
 
 def post_features(scored: DataFrame, lexicon: Lexicon, keys=("msg_id",)) -> DataFrame:

@@ -24,7 +24,8 @@ def first_seen_counts(occurrences: DataFrame, tag: str, keys=(),
                                                first.alias("first_seen"))
 
 
-def rank_by_count_then_first_seen(counts: DataFrame, tag: str, keys=(), k: int = 10) -> DataFrame:
+def rank_by_count_then_first_seen(counts: DataFrame, tag: str, keys=(), k: int = 10,
+                                  extra=()) -> DataFrame:
     """Ranks 1..k by count descending, then first occurrence ascending, per group of keys."""
     order = [F.desc("count"), F.asc("first_seen")]
     if not keys:
@@ -34,7 +35,7 @@ def rank_by_count_then_first_seen(counts: DataFrame, tag: str, keys=(), k: int =
     else:
         w = Window.partitionBy(*keys).orderBy(*order)
         ranked = counts.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
-    return ranked.select(*keys, F.col("rank").cast("int").alias("rank"), tag, "count")
+    return ranked.select(*keys, F.col("rank").cast("int").alias("rank"), tag, "count", *extra)
 
 
 def first_n_per_label(rows: DataFrame, order: list[Column], n: int = 5,

@@ -18,7 +18,7 @@ from tonalis.operators import posts as ops
 from tonalis.operators.validation import posts_from_batches as _posts_from_batches
 from tonalis.operators.validation import validate_batches as _validate_batches
 from tonalis.plans import reports
-from tonalis.plans.history import append_history, default_history
+from tonalis.plans.history import default_history, write_history
 from tonalis.session import new_job_dir, spread
 from tonalis.sources.tables import read_batches, read_lexicon
 
@@ -76,8 +76,8 @@ def serve_statistics_route(batches: DataFrame, lexicon, job: str, history: str,
     requests = batches.filter(F.col("route") == STATISTICS_ROUTE)
     items = score_items(_posts_from_batches(requests), lexicon).select(*ITEM_COLUMNS)
     scored = reports.stage(items, os.path.join(job, "scores"), mode)
-    append_history(history_rows(scored), history, run_id or f"batch_{uuid.uuid4().hex[:12]}",
-                   replace=replace)
+    write_history(history_rows(scored), history, run_id or f"batch_{uuid.uuid4().hex[:12]}",
+                  replace=replace)
     (_validate_batches(requests).filter(~F.col("accepted"))
      .write.mode(mode).parquet(os.path.join(job, "quarantine")))
     results = batch_results(requests, scored)

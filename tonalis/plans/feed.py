@@ -6,12 +6,14 @@ called and return the result.
 
 Redelivered copies of a message are collapsed as late and as narrow as possible: aggregates
 score every row first and then de-duplicate only (msg_id, label, confidence) or tag hits, so
-the de-duplication shuffle never carries whole texts unless the result itself holds them.
+the de-duplication shuffle never carries whole texts unless the result itself holds them. Jobs on
+tags alone clean the texts and don't score them.
 """
 
 from __future__ import annotations
 
 import os
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,11 +21,13 @@ from pyspark.sql import functions as F
 from tonalis.functions import scoring
 from tonalis.functions.clock import client_timestamp, utc_day
 from tonalis.functions.stats import batch_statistics as _statistics
+from tonalis.lexicon import Lexicon
 from tonalis.operators import aggregates as agg
 from tonalis.operators import posts as ops
 from tonalis.operators import ranking
 from tonalis.operators.validation import accepted_rows, collapse_copies
 from tonalis.operators.validation import validate_tweets as _validate_tweets
+from tonalis.plans.reports import stage
 from tonalis.session import new_job_dir, spread
 from tonalis.sources.tables import read_lexicon, read_tweets
 
@@ -38,7 +42,11 @@ class Feed:
         self.spark = spark
         self.tables_dir = tables_dir
         self.tweets = read_tweets(spark, tables_dir)
-        self.lexicon = read_lexicon(spark, tables_dir)
+
+    @cached_property
+    def lexicon(self) -> Lexicon:
+        """Read when a job first scores a post."""
+        return read_lexicon(self.spark, self.tables_dir)
 
     def accepted(self, *columns: str) -> DataFrame:
         """Accepted rows, copies included, spread over the cluster for scoring."""
@@ -64,12 +72,23 @@ class Feed:
         """Scored accepted rows with copies still present (for hit-level de-duplication)."""
         return ops.score_posts(self.accepted(*columns), self.lexicon)
 
-    def tags(self, kind: str, *columns: str, with_confidence: bool = False) -> DataFrame:
-        """One row per tag occurrence of each accepted message; copies collapsed."""
-        extra = (*columns, "confidence") if with_confidence else columns
-        occ = ops.explode_tags(self.scored_rows(*columns), kind, extra=extra)
+    def labelled_tags(self, kind: str, *columns: str, with_confidence: bool = False) -> DataFrame:
+        """One row per tag occurrence of each accepted message, with its label; copies collapsed."""
+        extra = (*columns, "sentiment", *(("confidence",) if with_confidence else ()))
         # Copies of a message give identical occurrence rows.
-        return occ.distinct()
+        return ops.explode_tags(self.scored_rows(*columns), kind, extra=extra).distinct()
+
+    def cleaned_rows(self, *columns: str) -> DataFrame:
+        """Accepted rows with their cleaned text, copies still present; nothing is scored."""
+        return ops.clean_text(self.accepted(*columns))
+
+    def tags(self, kind: str, *columns: str) -> DataFrame:
+        """One row per tag occurrence of each accepted message; copies collapsed."""
+        return ops.explode_tags(self.cleaned_rows(*columns), kind, extra=columns).distinct()
+
+    def with_texts(self, picked: DataFrame) -> DataFrame:
+        """Add the texts of a few messages that a ranking or sample has picked by id."""
+        return collapse_copies(self.accepted().join(F.broadcast(picked), "msg_id"))
 
 
 # ---------------------------------------------------------------- validation and scoring
@@ -128,11 +147,13 @@ def confidence_percent(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def explode_hashtags(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Feed(spark, tables_dir).tags("hashtag").select("msg_id", "pos", "hashtag", "sentiment")
+    return Feed(spark, tables_dir).labelled_tags("hashtag").select(
+        "msg_id", "pos", "hashtag", "sentiment")
 
 
 def explode_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Feed(spark, tables_dir).tags("mention").select("msg_id", "pos", "mention", "sentiment")
+    return Feed(spark, tables_dir).labelled_tags("mention").select(
+        "msg_id", "pos", "mention", "sentiment")
 
 
 def post_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -164,12 +185,12 @@ def mention_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def hashtag_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
-    occ = Feed(spark, tables_dir).tags("hashtag", with_confidence=True)
+    occ = Feed(spark, tables_dir).labelled_tags("hashtag", with_confidence=True)
     return agg.tag_sentiment(occ, "hashtag")
 
 
 def mention_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
-    occ = Feed(spark, tables_dir).tags("mention", with_confidence=True)
+    occ = Feed(spark, tables_dir).labelled_tags("mention", with_confidence=True)
     return agg.tag_sentiment(occ, "mention")
 
 
@@ -219,7 +240,7 @@ def approx_distinct_authors_daily(spark: SparkSession, tables_dir: str, rsd: flo
 
 def approx_distinct_hashtags_daily(spark: SparkSession, tables_dir: str, rsd: float = 0.01):
     feed = Feed(spark, tables_dir)
-    occ = ops.explode_tags(feed.scored_rows("received_at"), "hashtag", extra=("received_at",))
+    occ = ops.explode_tags(feed.cleaned_rows("received_at"), "hashtag", extra=("received_at",))
     return agg.approx_distinct_daily(occ, "hashtag", "hashtags_estimate", rsd=rsd)
 
 
@@ -272,7 +293,7 @@ def top_hashtags_first_seen(spark: SparkSession, tables_dir: str, k: int = 10) -
 
 
 def top_hashtags_by_sentiment(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
-    occ = Feed(spark, tables_dir).tags("hashtag", "received_at")
+    occ = Feed(spark, tables_dir).labelled_tags("hashtag", "received_at")
     counts = ranking.first_seen_counts(occ, "hashtag", keys=("sentiment",))
     return ranking.rank_by_count_then_first_seen(counts, "hashtag", keys=("sentiment",), k=k)
 
@@ -285,16 +306,20 @@ def daily_top_hashtags(spark: SparkSession, tables_dir: str, k: int = 10) -> Dat
 
 
 def first_by_sentiment(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
-    rows = Feed(spark, tables_dir).scored_rows("received_at")
+    """The first ``n`` messages per label; rows are ranked without their texts."""
+    feed = Feed(spark, tables_dir)
+    rows = feed.scored_rows("received_at").drop("text", "cleaned")
     first = ranking.first_n_per_label(rows, [F.col("received_at"), F.col("msg_id")], n=n)
-    return first.select("sentiment", "rank", "msg_id", "text", "cleaned", "positive_score",
+    return ops.clean_text(feed.with_texts(first)).select("sentiment", "rank", "msg_id", "text", "cleaned", "positive_score",
                         "negative_score", "emoji_score", "confidence")
 
 
 def sample_by_sentiment(spark: SparkSession, tables_dir: str, n: int = 10, seed: int = 42):
-    rows = Feed(spark, tables_dir).scored_rows()
+    """A seeded sample of ``n`` messages per label, drawn without their texts."""
+    feed = Feed(spark, tables_dir)
+    rows = feed.scored_rows().select("msg_id", "sentiment", "confidence")
     picked = ranking.sample_per_label(rows, n=n, seed=seed)
-    return picked.select("sentiment", "msg_id", "text", "confidence")
+    return feed.with_texts(picked).select("sentiment", "msg_id", "text", "confidence")
 
 
 # ---------------------------------------------------------------- one-row bundle
@@ -307,22 +332,26 @@ def corpus_summary(spark: SparkSession, tables_dir: str, k: int = 10, n: int = 5
                    seed: int = 42, threshold: float = 0.7) -> DataFrame:
     """Distribution, mean confidence per label, top tags, high-confidence count, samples.
 
-    Each part is a small aggregate used as a scalar subquery, so nothing is joined.
+    Messages are scored once and written without their texts. Each part is a small aggregate over
+    that table, used as a scalar subquery, so nothing is joined.
     """
-    feed = Feed(spark, tables_dir)
-    labels = feed.labels()
+    scored = Feed(spark, tables_dir).scored_rows().select(
+        "msg_id", "sentiment", "confidence", *[ops.tag_array(k).alias(k) for k in ("hashtag", "mention")])
+    labels = stage(collapse_copies(scored),
+                   os.path.join(new_job_dir(spark, "corpus_summary"), "scored"))
     stats = _statistics(labels)
     means = agg.confidence_by_sentiment(labels).agg(F.map_from_entries(F.collect_list(
         F.struct("sentiment", "average_confidence"))))
 
     def top(kind):
-        counts = ranking.top_by_count(agg.tag_counts(feed.tags(kind), kind), kind, k)
+        counts = ranking.top_by_count(
+            agg.tag_counts(labels.select(F.explode(kind).alias(kind)), kind), kind, k)
         pairs = F.sort_array(F.collect_list(F.struct(
             (-F.col("count")).alias("o"), F.col(kind).alias("tag"), F.col("count"))))
         return counts.agg(F.transform(pairs, lambda p: F.struct(
             p["tag"].alias("tag"), p["count"].alias("count"))))
 
-    sampled = ranking.sample_per_label(feed.scored_rows(), n=n, seed=seed)
+    sampled = ranking.sample_per_label(labels.select("msg_id", "sentiment"), n=n, seed=seed)
 
     def samples(label):
         return sampled.filter(F.col("sentiment") == label).agg(

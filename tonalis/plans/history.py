@@ -29,23 +29,26 @@ def history_records(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.lit("single").alias("origin"), F.col("msg_id").alias("origin_id"),
         F.lit(0).alias("pos"), "text", "sentiment",
         F.col("received_at").alias("analysis_timestamp"))
-    batches = read_batches(spark, tables_dir).filter(F.col("route") == "batch")
-    items = ops.score_posts(spread(posts_from_batches(batches), "batch_id", "pos"), feed.lexicon,
-                            keep_cleaned=False)
-    batch = items.select(F.lit("batch").alias("origin"), F.col("batch_id").alias("origin_id"),
+    batch = _scored_items(feed).select(F.lit("batch").alias("origin"), F.col("batch_id").alias("origin_id"),
                          "pos", "text", "sentiment",
                          F.col("submitted_at").alias("analysis_timestamp"))
     return single.unionByName(batch)
 
 
+def _scored_items(feed: Feed) -> DataFrame:
+    batches = read_batches(feed.spark, feed.tables_dir).filter(F.col("route") == "batch")
+    return ops.score_posts(spread(posts_from_batches(batches), "batch_id", "pos"), feed.lexicon,
+                           keep_cleaned=False)
+
+
 def default_history(spark: SparkSession) -> str:
     """The history table that all runs of a session's output folder extend."""
     return os.path.join(output_root(spark), "history")
 
 
-def append_history(records: DataFrame, history_path: str, run_id: str,
-                   replace: bool = False) -> DataFrame:
-    """Append records under ``run_id`` and return what this run appended.
+def write_history(records: DataFrame, history_path: str, run_id: str,
+                  replace: bool = False) -> None:
+    """Append records to the history table under ``run_id``.
 
     With ``replace``, records already logged under the same run id are replaced instead, so a
     retried micro-batch logs its records once.
@@ -56,8 +59,12 @@ def append_history(records: DataFrame, history_path: str, run_id: str,
     else:
         writer = writer.mode("append")
     writer.parquet(history_path)
-    spark = records.sparkSession
-    return (spark.read.parquet(history_path).filter(F.col("run_id") == run_id)
+
+
+def append_history(records: DataFrame, history_path: str, run_id: str) -> DataFrame:
+    """Append records under ``run_id`` and return what this run appended."""
+    write_history(records, history_path, run_id)
+    return (records.sparkSession.read.parquet(history_path).filter(F.col("run_id") == run_id)
             .select(*HISTORY_COLUMNS))
 
 
@@ -83,4 +90,10 @@ def overview(history: DataFrame) -> DataFrame:
 
 
 def history_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return overview(history_records(spark, tables_dir))
+    """The overview of everything the history would log, computed without moving texts."""
+    feed = Feed(spark, tables_dir)
+    single = feed.labels("received_at").select(
+        "sentiment", F.col("received_at").alias("analysis_timestamp"))
+    batch = _scored_items(feed).select(
+        "sentiment", F.col("submitted_at").alias("analysis_timestamp"))
+    return overview(single.unionByName(batch))

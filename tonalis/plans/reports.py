@@ -17,6 +17,7 @@ fails instead of being overwritten.
 from __future__ import annotations
 
 import os
+from multiprocessing.pool import ThreadPool
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,6 +30,7 @@ from tonalis.paths import list_names, make_dirs, move, remove_own
 
 REPORTS = ("sentiment_counts", "top_hashtags", "positive_samples", "negative_samples",
            "detailed_analysis")
+PUBLISH_THREADS = 32
 
 
 class RunExists(FileExistsError):
@@ -47,10 +49,13 @@ def sentiment_count_lines(scored: DataFrame, run: str = "run_id") -> DataFrame:
                                        F.lit(" tweets")).alias("line"))
 
 
-def top_hashtag_lines(scored: DataFrame, run: str = "run_id", k: int = 10) -> DataFrame:
+def hashtag_occurrences(scored: DataFrame, run: str = "run_id") -> DataFrame:
+    return scored.select(run, F.explode(text.hashtags(F.col("cleaned"))).alias("hashtag"))
+
+
+def top_hashtag_lines(occurrences: DataFrame, run: str = "run_id", k: int = 10) -> DataFrame:
     """Ranked lines per run; the rank column keeps the largest count first."""
-    occ = scored.select(run, F.explode(text.hashtags(F.col("cleaned"))).alias("hashtag"))
-    counts = occ.groupBy(run, "hashtag").agg(F.count(F.lit(1)).alias("count"))
+    counts = occurrences.groupBy(run, "hashtag").agg(F.count(F.lit(1)).alias("count"))
     w = Window.partitionBy(run).orderBy(F.desc("count"), F.asc("hashtag"))
     top = counts.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
     return top.select(run, "rank", F.concat(F.lit("#"), "hashtag", F.lit(": "),
@@ -110,7 +115,7 @@ def write_report_runs(scored: DataFrame, out_dir: str, key: str, run: str = "run
     _write_partitioned(sentiment_count_lines(scored, run),
                        os.path.join(staging, "sentiment_counts"), run)
     # One task per run keeps each run's ten lines in one file, largest count first.
-    top = (top_hashtag_lines(scored, run, k).repartition(run)
+    top = (top_hashtag_lines(hashtag_occurrences(scored, run), run, k).repartition(run)
            .sortWithinPartitions(run, "rank").select(run, "line"))
     _write_partitioned(top, os.path.join(staging, "top_hashtags"), run)
     samples = sample_lines(scored, key, run, n, seed)
@@ -118,15 +123,17 @@ def write_report_runs(scored: DataFrame, out_dir: str, key: str, run: str = "run
         _write_partitioned(samples.filter(F.col("report") == report).select(run, "line"),
                            os.path.join(staging, report), run)
 
-    for report in REPORTS:
-        written = os.path.join(staging, report)
-        for r in runs:
-            source = os.path.join(written, f"{run}={r}")
-            target = os.path.join(out_dir, f"{report}_{r}")
-            if path_exists(spark, source):
-                move(spark, source, target)
-            else:
-                make_dirs(spark, target)
+    def publish(report: str, run_id: str) -> None:
+        source = os.path.join(staging, report, f"{run}={run_id}")
+        target = os.path.join(out_dir, f"{report}_{run_id}")
+        if path_exists(spark, source):
+            move(spark, source, target)
+        else:
+            make_dirs(spark, target)
+
+    # Renames wait on the file system, so many go on side by side.
+    with ThreadPool(PUBLISH_THREADS) as pool:
+        pool.starmap(publish, [(report, r) for r in runs for report in REPORTS])
     remove_own(spark, staging)
 
 

@@ -40,7 +40,8 @@ def report_sentiment_counts(spark: SparkSession, tables_dir: str, output_dir: st
     """Write ``sentiment_counts_<run_id>`` and return its lines."""
     run_id = run_id or new_run_id()
     folder = os.path.join(new_job_dir(spark, "reports", output_dir), f"sentiment_counts_{run_id}")
-    lines = reports.sentiment_count_lines(_single_run(Feed(spark, tables_dir), run_id))
+    labels = Feed(spark, tables_dir).labels().withColumn("run_id", F.lit(run_id))
+    lines = reports.sentiment_count_lines(labels)
     lines.select("line").coalesce(1).write.mode("errorifexists").text(folder)
     return spark.read.text(folder).withColumnRenamed("value", "line")
 
@@ -50,7 +51,8 @@ def report_top_hashtags(spark: SparkSession, tables_dir: str, output_dir: str |
     """Write ``top_hashtags_<run_id>``, largest count first, and return its lines."""
     run_id = run_id or new_run_id()
     folder = os.path.join(new_job_dir(spark, "reports", output_dir), f"top_hashtags_{run_id}")
-    lines = reports.top_hashtag_lines(_single_run(Feed(spark, tables_dir), run_id), k=k)
+    occurrences = Feed(spark, tables_dir).tags("hashtag").withColumn("run_id", F.lit(run_id))
+    lines = reports.top_hashtag_lines(occurrences, k=k)
     lines.orderBy("rank").select("line").coalesce(1).write.mode("errorifexists").text(folder)
     return spark.read.text(folder).withColumnRenamed("value", "line")
 

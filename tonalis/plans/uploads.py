@@ -17,7 +17,7 @@ from tonalis.functions.stats import STATISTICS_COLUMNS, batch_statistics
 from tonalis.operators import posts as ops
 from tonalis.operators import ranking
 from tonalis.plans import reports
-from tonalis.session import ensure_checkpoint_dir, new_job_dir, spread
+from tonalis.session import new_job_dir, spread
 from tonalis.sources import uploads as src
 from tonalis.sources.tables import read_lexicon, read_uploads
 
@@ -71,18 +71,20 @@ def score_upload_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
         *UPLOAD_SCORE_COLUMNS)
 
 
-def file_summaries(parsed: DataFrame, lexicon, cap: int = src.MAX_FILE_POSTS, k: int = 10,
-                   n: int = 5, examples: bool = True) -> DataFrame:
-    """Per upload: reason, kept posts, statistics, top hashtags and first posts per label."""
+def file_summaries(uploads: DataFrame, lexicon, work: str, cap: int = src.MAX_FILE_POSTS,
+                   k: int = 10, n: int = 5, examples: bool = True) -> DataFrame:
+    """Per upload: reason, kept posts, statistics, top hashtags and first posts per label.
+
+    Parsed files and scored posts are written once to the new folder ``work``; the statistics, the
+    tag ranking and the first posts per label read them there, also when the result is computed.
+    """
+    parsed = reports.stage(src.parse_uploads(uploads).drop("uploaded_at"),
+                           os.path.join(work, "parsed"))
     posts = src.ingest_uploads(None, cap, parsed)
-    # The statistics, the tag ranking and the first posts per label each read the scores. They
-    # are computed once and checkpointed to the session's reliable checkpoint folder, so the
-    # three branches neither parse nor score again, and a lost executor costs no recomputation.
-    ensure_checkpoint_dir(posts.sparkSession)
-    scored = ops.score_posts(posts, lexicon).checkpoint()
+    scored = reports.stage(ops.score_posts(posts, lexicon), os.path.join(work, "scored"))
     stats = batch_statistics(scored, "upload_id", total_name="total_analyzed")
 
-    occ = ops.explode_tags(scored, "hashtag", keys=("upload_id", "seq"))
+    occ = ops.explode_tags(scored, "hashtag", keys=("upload_id", "seq"), extra=())
     counts = ranking.first_seen_counts(occ, "hashtag", keys=("upload_id",), order=("seq", "pos"))
     top = ranking.rank_by_count_then_first_seen(counts, "hashtag", keys=("upload_id",), k=k)
     tags = top.groupBy("upload_id").agg(F.sort_array(F.collect_list(
@@ -122,7 +124,8 @@ def analyze_files(spark: SparkSession, tables_dir: str, cap: int = src.MAX_FILE_
                   k: int = 10, n: int = 5) -> DataFrame:
     """Serve the summary route: one summary row per upload of that route."""
     uploads = spread_uploads(spark, tables_dir, SUMMARY_ROUTE)
-    return file_summaries(src.parse_uploads(uploads), read_lexicon(spark, tables_dir), cap, k, n)
+    return file_summaries(uploads, read_lexicon(spark, tables_dir),
+                          new_job_dir(spark, "analyze_files"), cap, k, n)
 
 
 def file_report_runs(spark: SparkSession, tables_dir: str, output_dir: str | None = None,

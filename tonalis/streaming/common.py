@@ -6,6 +6,7 @@ output: running aggregates overwrite one snapshot table, appends go to a folder
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +33,7 @@ class StreamJob:
 
     def __init__(self, spark: SparkSession, name: str, output_dir: str | None = None):
         self.spark = spark
+        self.name = name
         self.root = new_job_dir(spark, name, output_dir)
 
     def path(self, *parts: str) -> str:
@@ -40,6 +42,11 @@ class StreamJob:
     def checkpoint(self, name: str) -> str:
         return self.path("_checkpoints", name)
 
+    def history_run(self, epoch_id: int) -> str:
+        """A micro-batch's run id in the shared history: the same on a replay, and no other job's."""
+        owner = hashlib.sha256(self.root.encode()).hexdigest()[:12]
+        return f"{self.name}_{owner}_{epoch_id}"
+
 
 def epoch_path(folder: str, epoch_id: int) -> str:
     return os.path.join(folder, f"epoch={epoch_id}")

@@ -19,7 +19,7 @@ from tonalis.functions.clock import client_timestamp, utc_hour
 from tonalis.functions.stats import label_breakdown
 from tonalis.operators import posts as ops
 from tonalis.operators.validation import accepted_text, text_reject_reason
-from tonalis.plans.history import overview
+from tonalis.plans.history import default_history, overview, write_history
 from tonalis.sources.tables import read_lexicon, stream_source
 from tonalis.streaming.common import (
     StreamJob, read_epochs, read_snapshot, run_available, snapshot_writer, write_epoch)
@@ -112,10 +112,10 @@ def hashtag_counts_stream(spark: SparkSession, tables_dir: str, output_dir: str
 
 
 def top_hashtags_stream(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
-                        k: int = 10) -> DataFrame:
+                        k: int = 10, dedupe_horizon: str | None = None) -> DataFrame:
     """Running per-tag counts and first occurrence; the top k is republished per batch."""
     job = StreamJob(spark, "top_hashtags_stream", output_dir)
-    counts = tag_stream(spark, tables_dir).groupBy("hashtag").agg(
+    counts = tag_stream(spark, tables_dir, horizon=dedupe_horizon).groupBy("hashtag").agg(
         F.count(F.lit(1)).alias("count"),
         F.min(F.struct("received_at", "msg_id", "pos")).alias("first_seen"))
     out = job.path("top_hashtags")
@@ -131,23 +131,25 @@ def top_hashtags_stream(spark: SparkSession, tables_dir: str, output_dir: str |
     return read_snapshot(spark, out, RANKED_SCHEMA)
 
 
-def hourly_sentiment_stream(spark: SparkSession, tables_dir: str, output_dir: str | None = None):
+def hourly_sentiment_stream(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
+                            dedupe_horizon: str | None = None):
     """Per arrival hour label counts; no watermark, so no accepted message is ever dropped."""
     job = StreamJob(spark, "hourly_sentiment_stream", output_dir)
-    labels = label_stream(spark, tables_dir, "received_at").withColumn(
+    labels = label_stream(spark, tables_dir, "received_at", horizon=dedupe_horizon).withColumn(
         "hour_start", utc_hour(F.col("received_at")))
     return _complete(job, label_breakdown(labels, "hour_start", count_name="total"), "hourly",
                      HOURLY_SCHEMA)
 
 
-def author_sentiment_stream(spark: SparkSession, tables_dir: str, output_dir: str | None = None):
+def author_sentiment_stream(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
+                            dedupe_horizon: str | None = None):
     job = StreamJob(spark, "author_sentiment_stream", output_dir)
-    labels = label_stream(spark, tables_dir, "user_name")
+    labels = label_stream(spark, tables_dir, "user_name", horizon=dedupe_horizon)
     return _complete(job, label_breakdown(labels, "user_name"), "authors", AUTHOR_SCHEMA)
 
 
 def score_tweet_stream(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
-                       dedupe_horizon: str | None = None):
+                       dedupe_horizon: str | None = None, history_path: str | None = None):
     """Validate, score and stamp each message as it arrives.
 
     Each micro-batch writes accepted scores to the output table, accepted records to the
@@ -157,20 +159,26 @@ def score_tweet_stream(spark: SparkSession, tables_dir: str, output_dir: str | N
     lexicon = read_lexicon(spark, tables_dir)
     unique = drop_copies(feed_stream(spark, tables_dir).select("msg_id", "received_at", "text"),
                          dedupe_horizon)
-    scores, history, quarantine = job.path("scores"), job.path("history"), job.path("quarantine")
+    scores, quarantine = job.path("scores"), job.path("quarantine")
+    history = history_path or default_history(spark)
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        batch = batch.withColumn("reason", text_reject_reason(F.col("text"))).persist()
-        accepted = ops.score_posts(batch.filter(F.col("reason").isNull()), lexicon,
-                                   keep_cleaned=False)
+        # Scored once for both outputs; a rejected text is hidden from the scorer.
+        reason = text_reject_reason(F.col("text"))
+        batch = scoring.score(
+            batch.withColumn("reason", reason)
+            .withColumn("_accepted", F.when(F.col("reason").isNull(), F.col("text"))),
+            lexicon, text="_accepted", keep_cleaned=False).persist()
+        accepted = batch.filter(F.col("reason").isNull())
         scored = accepted.select(
             "msg_id", F.col("text").alias("tweet"), "sentiment", "confidence", "positive_score",
             "negative_score", "emoji_score", F.col("received_at").alias("analysis_timestamp"))
         write_epoch(scored, scores, epoch_id)
-        write_epoch(accepted.select(
+        write_history(accepted.select(
             F.lit("single").alias("origin"), F.col("msg_id").alias("origin_id"),
             F.lit(0).alias("pos"), "text", "sentiment",
-            F.col("received_at").alias("analysis_timestamp")), history, epoch_id)
+            F.col("received_at").alias("analysis_timestamp")), history,
+            job.history_run(epoch_id), replace=True)
         write_epoch(batch.filter(F.col("reason").isNotNull()).select(
             "msg_id", "received_at", "text", "reason"), quarantine, epoch_id)
         batch.unpersist()
@@ -210,12 +218,13 @@ def event_time_sentiment_stream(spark: SparkSession, tables_dir: str,
     return read_epochs(spark, out, EVENT_SCHEMA)
 
 
-def history_overview_stream(spark: SparkSession, tables_dir: str, output_dir: str | None = None):
+def history_overview_stream(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
+                            dedupe_horizon: str | None = None):
     """The history overview kept current from the feed and the batch requests as streams."""
     from tonalis.streaming.requests import batch_item_stream
 
     job = StreamJob(spark, "history_overview_stream", output_dir)
-    single = label_stream(spark, tables_dir, "received_at").select(
+    single = label_stream(spark, tables_dir, "received_at", horizon=dedupe_horizon).select(
         "sentiment", F.col("received_at").alias("analysis_timestamp"))
     items = batch_item_stream(spark, tables_dir).select("sentiment", "analysis_timestamp")
     return _complete(job, overview(single.unionByName(items)), "overview", OVERVIEW_SCHEMA)

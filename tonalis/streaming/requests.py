@@ -8,15 +8,18 @@ folders, so no request is handled twice.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonalis.functions.stats import STATISTICS_COLUMNS
 from tonalis.operators import posts as ops
 from tonalis.operators.validation import posts_from_batches
+from tonalis.paths import remove_own
 from tonalis.plans import batches as batch_jobs
 from tonalis.plans import uploads as upload_jobs
-from tonalis.sources import uploads as src
+from tonalis.plans.history import default_history
 from tonalis.sources.tables import read_lexicon, stream_source
 from tonalis.streaming.common import StreamJob, epoch_path, read_epochs, run_available
 
@@ -45,17 +48,18 @@ def batch_item_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
                         F.col("submitted_at").alias("analysis_timestamp"))
 
 
-def analyze_batches_stream(spark: SparkSession, tables_dir: str, output_dir: str | None = None):
+def analyze_batches_stream(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
+                           history_path: str | None = None):
     """Serve the statistics route per micro-batch: scores, history, quarantine, results."""
     job = StreamJob(spark, "analyze_batches_stream", output_dir)
     lexicon = read_lexicon(spark, tables_dir)
     requests = stream_source(spark, tables_dir, "batches")
-    results = job.path("results")
+    results, history = job.path("results"), history_path or default_history(spark)
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         work = epoch_path(job.path("work"), epoch_id)
-        out = batch_jobs.serve_statistics_route(batch, lexicon, work, job.path("history"),
-                                                run_id=f"epoch_{epoch_id}", replace=True)
+        out = batch_jobs.serve_statistics_route(batch, lexicon, work, history,
+                                                run_id=job.history_run(epoch_id), replace=True)
         out.write.mode("overwrite").parquet(epoch_path(results, epoch_id))
 
     run_available(requests, job.checkpoint("batches"), "append", handle)
@@ -71,10 +75,12 @@ def analyze_files_stream(spark: SparkSession, tables_dir: str, output_dir: str |
     results = job.path("results")
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        summaries = upload_jobs.file_summaries(src.parse_uploads(batch), lexicon, examples=False)
+        work = job.path("work", uuid.uuid4().hex)
+        summaries = upload_jobs.file_summaries(batch, lexicon, work, examples=False)
         summaries.select("upload_id", "filename", "reason", "total_tweets", "total_analyzed",
                          *STATISTICS_COLUMNS, "top_hashtags").write.mode("overwrite").parquet(
             epoch_path(results, epoch_id))
+        remove_own(spark, work)
 
     run_available(uploads, job.checkpoint("uploads"), "append", handle)
     return read_epochs(spark, results, FILE_RESULT_SCHEMA)
