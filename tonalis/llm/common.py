@@ -52,18 +52,31 @@ class Workspace:
                 paths.remove_own(self.spark, path)
 
 
+def with_row_ids(df: DataFrame, workspace: Workspace) -> tuple[DataFrame, str]:
+    """The table with a number that tells its rows apart, and that column's name.
+
+    Ids of rows may be null or repeated; these numbers aren't. The table is written first, so a
+    repeated task can't number its rows differently. The name is one that the table doesn't use.
+    """
+    name = "_row"
+    while name in map(str.lower, df.columns):
+        name = f"_{name}"
+    return workspace.stage(df.withColumn(name, F.monotonically_increasing_id()), "rows"), name
+
+
 def crc_fold(key: str, folds: int) -> Column:
     """The fold of a row: CRC-32 of its key written as text, modulo the number of folds."""
     return F.crc32(F.col(key).cast("string").cast("binary")) % folds
 
 
-def number_in_groups(df: DataFrame, groups: list[str], key: str, seed: int,
-                     name: str) -> DataFrame:
+def number_in_groups(df: DataFrame, groups: list[str], key: str, seed: int, name: str,
+                     *ties: str) -> DataFrame:
     """Number the rows of each group from 0 without a gap, in a seeded random order.
 
     A group is split into as many hash buckets as the square root of the row count, numbered
     within each bucket and shifted by the sizes of the buckets before it, so a group with a third
-    of all rows is sorted by many tasks. ``groups`` must not be null, ``key`` must be unique.
+    of all rows is sorted by many tasks. ``groups`` must not be null; ``key`` must be unique, or else
+    with ``ties``.
     """
     buckets = max(1, math.isqrt(df.count()))
     draw = F.xxhash64(F.lit(seed), F.col(key))
@@ -73,7 +86,7 @@ def number_in_groups(df: DataFrame, groups: list[str], key: str, seed: int,
         Window.unboundedPreceding, -1)
     shifts = (keyed.groupBy(*within).count()
               .select(*within, F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_shift")))
-    place = F.row_number().over(Window.partitionBy(*within).orderBy("_draw", key))
+    place = F.row_number().over(Window.partitionBy(*within).orderBy("_draw", key, *ties))
     return (keyed.withColumn("_place", place).join(shifts, within)
             .withColumn(name, F.col("_shift") + F.col("_place") - 1)
             .drop("_bucket", "_draw", "_place", "_shift"))

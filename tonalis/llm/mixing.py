@@ -109,16 +109,18 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS,
 
 
 def mix_sources(docs: DataFrame, workspace: Workspace, seed: int = 17,
-                weights: tuple[int, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS) -> DataFrame:
+                weights: tuple[int, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS,
+                row: str = "doc_id") -> DataFrame:
     """Decide how often the mix takes each document.
 
-    Returns doc_id, size (its words), source_size, target and copies, from 0 to ``max_repeats``.
+    Returns ``row``, size (its words), source_size, target and copies, from 0 to ``max_repeats``.
     A null text and a text without words have size 0 and are taken as often as their source as a
-    whole. A null source is a source of its own. ``doc_id`` must be unique; equal texts count as
-    separate documents. The same input and seed give the same mix.
+    whole. A null source is a source of its own. ``row`` must be unique; it is another column than
+    doc_id where ids may be null or repeated. Equal texts count as separate documents. The same input and seed give the same mix.
     """
     sizes = workspace.stage(docs.select(
-        "doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0))
+        F.col(row).alias("row"), F.coalesce("doc_id", row).alias("id"), "source",
+        F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0))
         .cast("long").alias("size")), "sizes")
     targets = workspace.stage(
         source_targets(sizes, weights, max_repeats)
@@ -128,7 +130,7 @@ def mix_sources(docs: DataFrame, workspace: Workspace, seed: int = 17,
             F.col("target") - F.col("repeats") * F.col("source_size"))).otherwise(0)
             .cast("long")), "targets")
     numbered = sizes.join(targets, sizes["source"].eqNullSafe(targets["source"])).select(
-        "doc_id", "size", "source_no", "source_size", "target", "repeats", "budget")
+        "row", "id", "size", "source_no", "source_size", "target", "repeats", "budget")
     lengths = numbered.groupBy("source_no", "budget", "size").count()
 
     def fit(histogram: pd.DataFrame) -> pd.DataFrame:
@@ -139,9 +141,9 @@ def mix_sources(docs: DataFrame, workspace: Workspace, seed: int = 17,
 
     takes = workspace.stage(lengths.groupBy("source_no").applyInPandas(
         fit, "source_no int, size long, take long"), "takes")
-    drawn = number_in_groups(numbered, ["source_no", "size"], "doc_id", seed, "place")
+    drawn = number_in_groups(numbered, ["source_no", "size"], "id", seed, "place", "row")
     return drawn.join(takes, ["source_no", "size"]).select(
-        "doc_id", "size", "source_size", "target",
+        F.col("row").alias(row), "size", "source_size", "target",
         (F.col("repeats") + (F.col("place") < F.col("take")).cast("int")).cast("int")
         .alias("copies"))
 
