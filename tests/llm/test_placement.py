@@ -65,6 +65,22 @@ def test_budget_fits_like_brute_force():
         assert abs((take * lengths).sum() - budget) == min(abs(s - budget) for s in sums)
 
 
+@pytest.mark.parametrize("scale", [1, 10, 1000])
+def test_budgets_are_met_with_documents_longer_than_the_gap(scale):
+    one = mixing.fit_budget(np.array([20_000 * scale]), np.array([1]), 18_000 * scale)
+    assert list(one) == [1]
+    lengths = np.array([40, 100_000]) * scale
+    take = mixing.fit_budget(lengths, np.array([500, 1]), 90_000 * scale)
+    assert (take * lengths).sum() == 100_000 * scale
+
+
+def test_large_gaps_are_closed_from_long_documents():
+    lengths = np.unique(np.random.default_rng(4).integers(100_000, 900_000, 60))
+    budget = int(lengths.sum()) * 2 // 5
+    take = mixing.fit_budget(lengths, np.ones(len(lengths), dtype=int), budget)
+    assert take.max() == 1 and abs((take * lengths).sum() - budget) < 100
+
+
 def test_mix_comes_near_its_targets(spark, odd_docs, no_docs):
     found = mixing.document_mix(spark, tables("odd")).toPandas()
     assert (found["taken"] <= 3 * found["size"]).all()

@@ -1,8 +1,8 @@
 """Mixing sources to target weights by fitting a subset of documents to each source's budget.
 
 Documents are counted by source and exact length. A source's budget is filled by whole repeats of
-the source, then by an even share of every length, and the last words by a bounded knapsack over
-the lengths that are left. The histogram says how many documents of each length to take; a seeded
+the source, then by an even share of every length, and the last words by knapsacks over the
+lengths, whose tables are bounded. The histogram says how many documents of each length to take; a seeded
 draw says which.
 """
 
@@ -18,59 +18,70 @@ from tonalis.llm.common import Workspace, number_in_groups, read_table
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (5, 2, 1)
 MAX_REPEATS = 3
-KNAPSACK_WORDS = 1 << 16
+KNAPSACK_CELLS = 1 << 17
 
 
-def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int,
-               knapsack: int = KNAPSACK_WORDS) -> np.ndarray:
+def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
     """How many documents of each length to take so that their words come closest to the budget.
 
-    An even share of each length comes first, so the lengths keep their mix. Longer lengths then
-    close the gap down to ``knapsack`` words, which bounds the dynamic programme's table.
+    An even share of each length comes first, so the lengths keep their mix. Knapsacks then close
+    the gap: documents are added while words are missing and given back while there are too many,
+    for as long as that brings the sum nearer to the budget.
     """
     total = int((lengths * counts).sum())
     take = np.zeros(len(lengths), dtype=np.int64)
-    usable = lengths > 0
+    usable = np.where(lengths > 0, counts, 0)
     if total == 0 or budget <= 0:
         return take
-    take[usable] = [int(c) * budget // total for c in counts[usable]]
-    left = budget - int((take * lengths).sum())
-    for i in np.argsort(-lengths):
-        if left <= knapsack:
+    budget = min(budget, total)
+    take += [int(c) * budget // total for c in usable]
+    gap = budget - int((take * lengths).sum())
+    while gap:
+        if gap > 0:
+            change = _knapsack(lengths, usable - take, gap)
+        else:
+            change = -_knapsack(lengths, take, -gap)
+        left = gap - int((change * lengths).sum())
+        if abs(left) >= abs(gap):
             break
-        if usable[i]:
-            more = min(int(counts[i] - take[i]), left // int(lengths[i]))
-            take[i] += more
-            left -= more * int(lengths[i])
-    if left <= knapsack:
-        take += _knapsack(lengths, np.where(usable, counts - take, 0), left)
+        take, gap = take + change, left
     return take
 
 
-def _knapsack(lengths: np.ndarray, free: np.ndarray, budget: int) -> np.ndarray:
-    """Bounded knapsack: numbers per length whose words come nearest to the budget."""
-    most = 2 * budget
-    reached = np.zeros(most + 1, dtype=bool)
-    reached[0] = True
-    by = np.full(most + 1, -1, dtype=np.int64)
+def _knapsack(lengths: np.ndarray, free: np.ndarray, budget: int,
+              cells: int = KNAPSACK_CELLS) -> np.ndarray:
+    """Bounded knapsack: numbers per length whose words come nearest to the budget.
+
+    Sums up to twice the budget are looked at, as no larger one is nearer than 0. Each cell of the
+    table holds one exact sum. Up to ``cells`` words a cell is one word wide and the result is the
+    best there is; above, cells are wider and of the sums that fall into one the first is kept.
+    """
+    width = -(-2 * budget // cells) or 1
+    sums = np.full(2 * budget // width + 1, -1, dtype=np.int64)
+    sums[0] = 0
+    by = np.full(len(sums), -1, dtype=np.int64)
     items: list[tuple[int, int]] = []
-    for i in np.argsort(-free):
-        rest, chunk = int(min(free[i], most // max(1, int(lengths[i])))), 1
-        while rest > 0 and not reached[budget]:
+    goal = budget // width
+    for i in np.argsort(-free, kind="stable"):
+        rest, chunk = int(min(free[i], 2 * budget // max(1, int(lengths[i])))), 1
+        while rest > 0 and sums[goal] < 0:
             number = min(chunk, rest)
-            weight = number * int(lengths[i])
-            fresh = reached[:most + 1 - weight] & ~reached[weight:]
-            by[weight:][fresh] = len(items)
-            reached[weight:] |= fresh
+            grown = sums[sums >= 0] + number * int(lengths[i])
+            grown = grown[grown <= 2 * budget]
+            places = grown // width
+            fresh = sums[places] < 0
+            places, first = np.unique(places[fresh], return_index=True)
+            sums[places] = grown[fresh][first]
+            by[places] = len(items)
             items.append((int(i), number))
             rest, chunk = rest - number, chunk * 2
-        if reached[budget]:
+        if sums[goal] >= 0:
             break
     take = np.zeros(len(lengths), dtype=np.int64)
-    sums = np.flatnonzero(reached)
-    at = int(sums[np.argmin(np.abs(sums - budget))])
+    reached = sums[sums >= 0]
+    at = int(reached[np.argmin(np.abs(reached - budget))])
     while at:
-        i, number = items[by[at]]
+        i, number = items[by[at // width]]
         take[i] += number
         at -= number * int(lengths[i])
     return take
