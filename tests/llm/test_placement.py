@@ -81,6 +81,14 @@ def test_large_gaps_are_closed_from_long_documents():
     assert take.max() == 1 and abs((take * lengths).sum() - budget) < 100
 
 
+def test_lengths_that_occur_once_keep_their_mix():
+    lengths = np.arange(1, 20_001)
+    take = mixing.fit_budget(lengths, np.ones(len(lengths), dtype=int), int(lengths.sum()) * 2 // 5)
+    assert (take * lengths).sum() == lengths.sum() * 2 // 5
+    shares = take.reshape(10, -1).mean(axis=1)
+    assert take.max() == 1 and (abs(shares - 0.4) < 0.02).all()
+
+
 def test_mix_comes_near_its_targets(spark, odd_docs, no_docs):
     found = mixing.document_mix(spark, tables("odd")).toPandas()
     assert (found["taken"] <= 3 * found["size"]).all()

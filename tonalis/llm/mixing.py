@@ -1,9 +1,9 @@
 """Mixing sources to target weights by fitting a subset of documents to each source's budget.
 
 Documents are counted by source and exact length. A source's budget is filled by whole repeats of
-the source, then by an even share of every length, and the last words by knapsacks over the
-lengths, whose tables are bounded. The histogram says how many documents of each length to take; a seeded
-draw says which.
+the source, then by an even share of every length, rounded by a seeded draw, and the last words by
+a knapsack with a bounded table. The histogram says how many documents of each length to take; a
+seeded draw says which.
 """
 
 from __future__ import annotations
@@ -21,33 +21,49 @@ MAX_REPEATS = 3
 KNAPSACK_CELLS = 1 << 17
 
 
-def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
+def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int, seed: int = 0) -> np.ndarray:
     """How many documents of each length to take so that their words come closest to the budget.
 
-    An even share of each length comes first, so the lengths keep their mix. Knapsacks then close
-    the gap: documents are added while words are missing and given back while there are too many,
-    for as long as that brings the sum nearer to the budget.
+    An even share of each length comes first, so the lengths keep their mix. A knapsack over the
+    documents left then closes the gap. Where it can't, documents are given back, one at first and
+    then twice as many each time up to all, and the knapsack fills their place too.
+    ``lengths`` must be in ascending order.
     """
     total = int((lengths * counts).sum())
-    take = np.zeros(len(lengths), dtype=np.int64)
     usable = np.where(lengths > 0, counts, 0)
     if total == 0 or budget <= 0:
-        return take
+        return np.zeros(len(lengths), dtype=np.int64)
     budget = min(budget, total)
-    take += [int(c) * budget // total for c in usable]
-    gap = budget - int((take * lengths).sum())
+    rng = np.random.default_rng(seed)
+    take = _even_part(usable, budget, total, rng)
+    gap, back = budget - int((take * lengths).sum()), 0
     while gap:
-        if gap > 0:
-            change = _knapsack(lengths, usable - take, gap)
-        else:
-            change = -_knapsack(lengths, take, -gap)
-        left = gap - int((change * lengths).sum())
-        if abs(left) >= abs(gap):
+        number = int(take.sum())
+        back = min(back, number)
+        kept = take - _even_part(take, back, max(1, number), rng)
+        missing = budget - int((kept * lengths).sum())
+        if missing > 0:
+            filled = kept + _knapsack(lengths, usable - kept, missing)
+            left = budget - int((filled * lengths).sum())
+            if abs(left) < abs(gap):
+                take, gap = filled, left
+        if back == number:
             break
-        take, gap = take + change, left
+        back = max(1, 2 * back)
     return take
 
 
+def _even_part(counts: np.ndarray, part: int, whole: int, rng: np.random.Generator) -> np.ndarray:
+    """The share ``part / whole`` of each count, rounded up or down.
+
+    One draw rounds the running sum of all shares, so neighbours make up for each other: with
+    lengths in order, the words taken are off by no more than about the longest document.
+    """
+    draw = int(rng.integers(whole))
+    return np.diff([(int(c) * part + draw) // whole for c in np.cumsum(counts)],
+                   prepend=0).astype(np.int64)
+
+
 def _knapsack(lengths: np.ndarray, free: np.ndarray, budget: int,
               cells: int = KNAPSACK_CELLS) -> np.ndarray:
     """Bounded knapsack: numbers per length whose words come nearest to the budget.
@@ -62,7 +78,7 @@ def _knapsack(lengths: np.ndarray, free: np.ndarray, budget: int,
     by = np.full(len(sums), -1, dtype=np.int64)
     items: list[tuple[int, int]] = []
     goal = budget // width
-    for i in np.argsort(-free, kind="stable"):
+    for i in np.lexsort((-lengths, -free)):
         rest, chunk = int(min(free[i], 2 * budget // max(1, int(lengths[i])))), 1
         while rest > 0 and sums[goal] < 0:
             number = min(chunk, rest)
@@ -147,7 +163,8 @@ def mix_sources(docs: DataFrame, workspace: Workspace, seed: int = 17,
     def fit(histogram: pd.DataFrame) -> pd.DataFrame:
         histogram = histogram.sort_values("size")
         take = fit_budget(histogram["size"].to_numpy(), histogram["count"].to_numpy(),
-                          int(histogram["budget"].iloc[0]))
+                          int(histogram["budget"].iloc[0]),
+                          seed + int(histogram["source_no"].iloc[0]))
         return histogram[["source_no", "size"]].assign(take=take)
 
     takes = workspace.stage(lengths.groupBy("source_no").applyInPandas(
