@@ -102,17 +102,29 @@ def test_license_phrases_and_notices(spark):
     assert rows[5].labels == "cc-by,cc-by-nc" and rows[4].labels == rows[1].labels == ""
 
 
-def test_notice_join_finds_every_line_that_brute_force_finds(spark):
+def test_notices_are_found_over_line_ends_but_not_scattered(spark):
+    # Made-up texts around the usual wordings of notices.
+    bsd = ("Redistribution and use in source and binary forms, with or without\nmodification, are "
+           "permitted provided that the following conditions are met:")
+    common = "This work is licensed under a Creative Commons\nAttribution 4.0 International License"
+    filler = " word" * 30
+    scattered = f"released{filler} under{filler} the{filler} license"
+    rows = licenses.scan_licenses(texts(spark, bsd, filler + "\n" + common + filler, scattered),
+                                  "doc_id", "text").collect()
+    assert {r.doc_id: r.labels for r in rows} == {0: "bsd", 1: "cc-by", 2: ""}
+
+
+def test_notice_join_finds_every_passage_that_brute_force_finds(spark):
     docs = spark.read.parquet(tables("sf0.01") + "/documents.parquet").select("doc_id", "text")
-    found = {(r.doc_id, r.line, r.label) for r in
+    found = {(r.doc_id, r.label): r.containment for r in
              licenses.match_notices(docs, "doc_id", "text").collect()}
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "t")).select(
-        "doc_id", "line", licenses.plain_words(F.col("t")).alias("t")).collect()
-    want = set()
-    for row in lines:
-        words = set(row.t.split(" "))
+    want = {}
+    for row in docs.select("doc_id", licenses.plain_words(F.col("text")).alias("t")).collect():
+        words = row.t.split(" ")
         for label, notice in licenses.NOTICES.items():
-            notice = set(notice.split(" "))
-            if len(words & notice) >= 0.8 * len(notice) - 1e-9:
-                want.add((row.doc_id, row.line, label))
+            length, notice = licenses.passage_words(notice), set(notice.split(" "))
+            if len(notice.intersection(words)) >= 0.8 * len(notice) - 1e-9:
+                best = max(len(notice.intersection(words[i:i + length])) for i in range(len(words)))
+                if best >= 0.8 * len(notice) - 1e-9:
+                    want[row.doc_id, label] = best / len(notice)
     assert found == want and found

@@ -1,10 +1,11 @@
-"""Licence scans: exact phrases, and text blocks that contain most of a notice's words.
-
-The second part is a set-similarity join between the lines of all texts and a small table of
-notices. Words are ordered by how many texts use them, rarest first. A line that contains the
-required share of a notice must hold one of the notice's first words in that order (its prefix),
-so only lines with such a word are compared, after checks of length and position. All work is done
-by SQL functions and joins.
+"""Licence scans: exact phrases, and passages that contain most of a notice's words.
+
+The second part is a set-similarity join between the passages of all texts and a small table of
+notices. A passage is a run of words, over line ends too, that is a quarter longer than the notice,
+so a few words may stand between the notice's own. Words are ordered by how many texts use them,
+rarest first. A passage that contains the required share of a notice must hold one of the notice's
+first words in that order (its prefix), so only the surroundings of such words are compared. All
+work is done by SQL functions and joins.
 """
 
 from __future__ import annotations
@@ -90,15 +91,20 @@ def word_frequencies(df: DataFrame, plain: str, words: set[str]) -> dict[str, in
     return {r["word"]: r["count"] for r in counts}
 
 
+def passage_words(notice: str, min_containment: float = MIN_CONTAINMENT) -> int:
+    """How many words long a passage is that may hold the notice."""
+    return math.floor(len(notice.split(" ")) / min_containment + 1e-9)
+
+
 def match_notices(df: DataFrame, key: str, text: str, notices: dict[str, str] = NOTICES,
                   min_containment: float = MIN_CONTAINMENT) -> DataFrame:
-    """Every line that contains at least the given share of a notice's distinct words.
+    """Every text with a passage that contains at least the given share of a notice's words.
 
-    Returns the key, the line's number from 0, the notice's label and its containment. The result
-    is exact: the filters drop only lines that can't reach the share.
+    Returns the key, the notice's label and the containment of the best passage; repeated words
+    count once. The result is exact: the filters drop only passages that can't reach the share.
     """
     sets = {label: set(notice.split(" ")) for label, notice in notices.items()}
-    plain = df.select(F.col(key), F.col(text).alias("_text"), plain_words(F.col(text)).alias("_p"))
+    plain = df.select(F.col(key), plain_words(F.col(text)).alias("_p"))
     uses = word_frequencies(plain, "_p", set().union(*sets.values()))
     rank = {w: i for i, w in enumerate(sorted(set().union(*sets.values()),
                                               key=lambda w: (uses.get(w, 0), w)))}
@@ -106,30 +112,51 @@ def match_notices(df: DataFrame, key: str, text: str, notices: dict[str, str] =
     for label, words in sets.items():
         ordered = sorted(words, key=rank.get)
         required = math.ceil(min_containment * len(ordered) - 1e-9)
-        for place, word in enumerate(ordered[:len(ordered) - required + 1]):
-            posts.append((word, label, ordered, place, required))
+        length = passage_words(notices[label], min_containment)
+        for word in ordered[:len(ordered) - required + 1]:
+            posts.append((word, label, ordered, required, length))
     templates = _literal_table(df.sparkSession, posts)
-    prefix = F.array(*[F.lit(w) for w in sorted({p[0] for p in posts})]).cast("array<string>")
-    lines = (plain.where(F.arrays_overlap(F.split("_p", " "), prefix))
-             .select(key, F.posexplode(F.split("_text", "\n")).alias("line", "_line"))
-             .withColumn("_words", F.array_distinct(F.split(plain_words(F.col("_line")), " ")))
-             .select(key, "line", "_words",
-                     F.explode(F.array_intersect("_words", prefix)).alias("word")))
-    shared = F.size(F.array_intersect("_words", "words"))
-    return (lines.join(F.broadcast(templates), "word")
-            .where((F.size("_words") >= F.col("required"))
-                   & (F.size("words") - F.col("place") >= F.col("required")))
-            .withColumn("_shared", shared).where(F.col("_shared") >= F.col("required"))
-            .select(key, "line", "label", (F.col("_shared") / F.size("words")).alias("containment"))
-            .distinct())
+    prefix = sorted({p[0] for p in posts})
+    around = (plain.where(F.arrays_overlap(F.split("_p", " "), F.array(*map(F.lit, prefix))))
+              .select(key, F.inline(_surroundings(F.split("_p", " "), prefix,
+                                                  max(p[4] for p in posts)))))
+    near = F.concat(F.slice("before", F.greatest(F.size("before") - F.col("length") + 2, F.lit(1)),
+                            F.col("length") - 1),
+                    F.slice("after", F.lit(1), F.col("length")))
+    starts = F.sequence(F.lit(1), F.greatest(F.size("_near") - F.col("length") + 1, F.lit(1)))
+    best = F.array_max(F.transform(starts, lambda i: F.size(F.array_intersect(
+        "words", F.slice("_near", i, F.col("length"))))))
+    return (around.join(F.broadcast(templates), "word").withColumn("_near", near)
+            .where(F.size(F.array_intersect("words", "_near")) >= F.col("required"))
+            .withColumn("_shared", best).where(F.col("_shared") >= F.col("required"))
+            .groupBy(key, "label")
+            .agg(F.max(F.col("_shared") / F.size("words")).alias("containment")))
+
+
+def _surroundings(words: Column, wanted: list[str], length: int) -> Column:
+    """Each place of a wanted word: the word, up to ``length`` - 1 words before it, and as many
+    as ``length`` from it on.
+
+    The text is split once: its words are bound to a variable before the search looks at them.
+    """
+    def search(words: Column) -> Column:
+        places = F.array_compact(F.transform(
+            words, lambda word, i: F.when(word.isin(wanted), i)))
+        return F.transform(places, lambda i: F.struct(
+            F.get(words, i).alias("word"),
+            F.slice(words, F.greatest(i - length + 2, F.lit(1)),
+                    F.least(i, F.lit(length - 1))).alias("before"),
+            F.slice(words, i + 1, F.lit(length)).alias("after")))
+
+    return F.flatten(F.transform(F.array(words), search))
 
 
 def _literal_table(spark: SparkSession, posts: list[tuple]) -> DataFrame:
     """The notices' prefix words as rows of the plan itself; there are a few dozen."""
     rows = [F.struct(F.lit(word).alias("word"), F.lit(label).alias("label"),
                      F.array(*[F.lit(w) for w in words]).alias("words"),
-                     F.lit(place).alias("place"), F.lit(required).alias("required"))
-            for word, label, words, place, required in posts]
+                     F.lit(required).alias("required"), F.lit(length).alias("length"))
+            for word, label, words, required, length in posts]
     return spark.range(1).select(F.inline(F.array(*rows)))
 
 
