@@ -50,6 +50,19 @@ def test_language_is_right_on_held_out_documents(spark):
     assert (found["lang_pred"] == found["lang"]).mean() > 0.97
 
 
+def test_a_rare_language_is_learned_beside_a_large_one(spark):
+    # Made-up sentences: 6,000 documents in one language and 8 in another.
+    common = F.concat(F.lit("the house and the garden number "), F.col("id").cast("string"))
+    rare = F.concat(F.lit("kuća i vrt su žuti, broj "), F.col("id").cast("string"))
+    docs = spark.range(6008).select(
+        F.col("id").alias("doc_id"), F.when(F.col("id") % 751 == 7, rare).otherwise(common)
+        .alias("text"), F.when(F.col("id") % 751 == 7, "hr").otherwise("en").alias("lang"))
+    model = language.train_on_documents(docs, rows=20)
+    assert model.predict("žuti vrt i kuća")[0] == "hr"
+    assert model.predict("the garden and the house")[0] == "en"
+    assert language.train_on_documents(docs.limit(0)).predict("a") == ("und", 0.0)
+
+
 def test_texts_without_letters_have_no_language(spark):
     model = language.LanguageModel(["en"], np.zeros((language.BUCKETS, 1)), np.zeros(1),
                                    np.ones(language.BUCKETS))

@@ -20,7 +20,8 @@ from tonalis.llm.common import crc_fold, read_table
 
 HELD_OUT_FOLDS = 4
 HELD_OUT_FOLD = 2
-TRAINING_ROWS = 4000
+#: Documents of each language that the model learns from, at most.
+TRAINING_ROWS = 1000
 BUCKETS = 1 << 14
 UNDETERMINED = "und"
 
@@ -98,7 +99,7 @@ def train(rows: list[tuple[np.ndarray, np.ndarray]], languages: list[str], idf:
           seed: int = 3) -> LanguageModel:
     """Fit the regression; ``rows`` are (sequence numbers, their counts), one per language entry.
 
-    Every fifth row is held back to fit the temperature.
+    Every fifth row of each language is held back to fit the temperature.
     """
     names = sorted(set(languages))
     targets = np.array([names.index(x) for x in languages], dtype=int)
@@ -110,7 +111,8 @@ def train(rows: list[tuple[np.ndarray, np.ndarray]], languages: list[str], idf:
     size = (BUCKETS + 1, len(names))
     weights, sums, squares = np.zeros(size), np.zeros(size), np.zeros(size)
     rng = np.random.default_rng(seed)
-    fitted = [i for i in range(len(rows)) if i % 5 or len(rows) < 50]
+    held = np.flatnonzero(pd.Series(targets).groupby(targets).cumcount() % 5 == 4)
+    fitted = np.arange(len(rows)) if len(rows) < 50 else np.delete(np.arange(len(rows)), held)
     for _ in range(epochs if names else 0):
         for i in rng.permutation(fitted):
             used, values = vectors[i]
@@ -123,8 +125,7 @@ def train(rows: list[tuple[np.ndarray, np.ndarray]], languages: list[str], idf:
             pull = np.sign(sums[used]) * np.maximum(np.abs(sums[used]) - l1, 0)
             weights[used] = -pull / ((1 + np.sqrt(grown)) / rate + l2)
     model = LanguageModel(names, weights[:-1].astype(np.float32), weights[-1], idf)
-    held = [i for i in range(len(rows)) if not i % 5]
-    if held and names:
+    if len(held):
         outputs = np.array([vectors[i][1] @ weights[vectors[i][0]] for i in held])
         losses = {t: -np.log(softmax(outputs / t)[np.arange(len(held)), targets[held]] + 1e-12)
                   .mean() for t in np.geomspace(0.05, 5, 60)}
@@ -133,8 +134,9 @@ def train(rows: list[tuple[np.ndarray, np.ndarray]], languages: list[str], idf:
 
 
 def train_on_documents(docs: DataFrame, rows: int = TRAINING_ROWS) -> LanguageModel:
-    """Train on at most ``rows`` labelled documents outside the held-out fold, drawn by hash.
+    """Train on at most ``rows`` documents of each language outside the held-out fold.
 
+    They are drawn by a hash of their id, so a rare language has all of its documents in the sample.
     Document frequencies come from every document outside that fold. Only sequence counts reach
     the driver, so long texts don't. Without labelled rows the model answers ``und``.
     """
@@ -142,7 +144,11 @@ def train_on_documents(docs: DataFrame, rows: int = TRAINING_ROWS) -> LanguageMo
         (crc_fold("doc_id", HELD_OUT_FOLDS) != HELD_OUT_FOLD)
         & F.col("text").isNotNull() & F.col("lang").isNotNull())
     idf = inverse_frequencies(usable, "text")
-    drawn = usable.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
+    # A fifth more than wanted and 50, as hashes don't hit the share exactly; the rest is cut below.
+    share = (1.2 * rows + 50) / F.col("count")
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40))
+    drawn = (usable.join(F.broadcast(usable.groupBy("lang").count()), "lang")
+             .withColumn("draw", draw).where(F.col("draw") < share * (1 << 40)))
 
     @F.pandas_udf("used array<int>, counts array<float>")
     def counted(texts: pd.Series) -> pd.DataFrame:
@@ -151,9 +157,9 @@ def train_on_documents(docs: DataFrame, rows: int = TRAINING_ROWS) -> LanguageMo
         return pd.DataFrame({"used": [u.astype(np.int32) for u in used],
                              "counts": [c[u].astype(np.float32) for c, u in zip(counts, used)]})
 
-    sample = (usable.join(F.broadcast(drawn), "doc_id")
-              .select("doc_id", "lang", counted("text").alias("grams"))
-              .select("doc_id", "lang", "grams.*").toPandas().sort_values("doc_id"))
+    sample = (drawn.select("doc_id", "lang", "draw", counted("text").alias("grams"))
+              .select("doc_id", "lang", "draw", "grams.*").toPandas()
+              .sort_values(["draw", "doc_id"]).groupby("lang").head(rows).sort_values("doc_id"))
     return train(list(zip(sample["used"], sample["counts"])), list(sample["lang"]), idf)
 
 
