@@ -70,6 +70,15 @@ def test_crowded_lists_and_clusters_are_cut_into_blocks(spark, monkeypatch):
     assert near_text.near_duplicates(docs.limit(0), Workspace(spark, "t")).count() == 0
 
 
+def test_keys_get_shorter_until_pairs_are_found():
+    rng = np.random.default_rng(6)
+    sample, other = (near_vectors.to_unit(rng.standard_normal((300, 16))) for _ in range(2))
+    found = near_vectors.learn_tables(sample, 1 << 24, min_cosine=0.6)
+    other -= (other * sample).sum(axis=1, keepdims=True) * sample
+    pairs = 0.6 * sample + 0.8 * near_vectors.to_unit(other)
+    assert (found.keys(sample) == found.keys(pairs)).any(axis=1).mean() > 0.97
+
+
 def test_near_vectors_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(near_vectors, "LIST_BLOCK", 10)
     rng = np.random.default_rng(4)

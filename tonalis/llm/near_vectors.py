@@ -67,7 +67,11 @@ def to_unit(vectors: np.ndarray) -> np.ndarray:
 
 def learn_tables(sample: np.ndarray, rows: int, min_cosine: float = MIN_COSINE,
                  seed: int = 2) -> HammingTables:
-    """Learn as many tables as finding pairs at exactly ``min_cosine`` takes."""
+    """Learn as many tables as finding pairs at exactly ``min_cosine`` takes.
+
+    If ``MAX_TABLES`` don't find enough of them, keys get shorter, which costs longer lists.
+    If no length will do, one table gives all vectors the same key, so every pair is compared.
+    """
     rng = np.random.default_rng(seed)
     unit = to_unit(sample)
     other = rng.standard_normal(unit.shape)
@@ -76,15 +80,17 @@ def learn_tables(sample: np.ndarray, rows: int, min_cosine: float = MIN_COSINE,
     pairs = min_cosine * unit + np.sqrt(1 - min_cosine ** 2) * other
     mean = unit.mean(axis=0)
     bits = max(1, min(unit.shape[1], 30, int(np.log2(rows + 1)) - 4))
-    tables = HammingTables(mean, np.zeros((unit.shape[1], 0)), bits)
-    while tables.directions.shape[1] < MAX_TABLES * bits:
-        learned = learn_rotation(unit - mean, rng)
-        whole = learned.shape[1] // bits * bits
-        tables.directions = np.hstack([tables.directions, learned[:, :whole]])
-        met = (tables.keys(unit) == tables.keys(pairs)).any(axis=1)
-        if met.mean() >= 1 - MISSED_AT_THRESHOLD:
-            break
-    return tables
+    while bits:
+        tables = HammingTables(mean, np.zeros((unit.shape[1], 0)), bits)
+        while tables.directions.shape[1] < MAX_TABLES * bits:
+            learned = learn_rotation(unit - mean, rng)
+            whole = learned.shape[1] // bits * bits
+            tables.directions = np.hstack([tables.directions, learned[:, :whole]])
+            met = (tables.keys(unit) == tables.keys(pairs)).any(axis=1)
+            if met.mean() >= 1 - MISSED_AT_THRESHOLD:
+                return tables
+        bits = bits * 3 // 4
+    return HammingTables(mean, np.zeros((unit.shape[1], 1)), 1)
 
 
 def _compare(table: pa.Table, starts: np.ndarray, min_cosine: float) -> pa.Table:
