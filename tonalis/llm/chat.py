@@ -5,8 +5,8 @@ text; every other part becomes a placeholder, and its reference and the number o
 expands to are recorded in the order of the placeholders. All work is done by SQL functions.
 
 The template is ``<|turn|>role<|text|>content<|end|>`` for each message. Inside roles and texts a
-backslash is doubled and ``<|`` is written ``<\\|``, so control strings appear only where the
-template puts them, and reading back gives the same characters.
+backslash is doubled and ``<`` is written ``<\\``, so ``<|`` appears only where the template puts it,
+also where one text part follows another, and reading back gives the same characters.
 """
 
 from __future__ import annotations
@@ -22,11 +22,11 @@ TRAINED_ROLE = "assistant"
 
 def escape(text: Column) -> Column:
     doubled = F.replace(text, F.lit("\\"), F.lit("\\\\"))
-    return F.replace(doubled, F.lit("<|"), F.lit("<\\|"))
+    return F.replace(doubled, F.lit("<"), F.lit("<\\"))
 
 
 def unescape(text: Column) -> Column:
-    opened = F.replace(text, F.lit("<\\|"), F.lit("<|"))
+    opened = F.replace(text, F.lit("<\\"), F.lit("<"))
     return F.replace(opened, F.lit("\\\\"), F.lit("\\"))
 
 
