@@ -109,7 +109,6 @@ def test_pieces_hold_each_token_once(spark, odd_docs, no_docs):
     pieces = packing.pack_documents(twice, packing.default_vocabulary(),
                                     Workspace(spark, "t")).toPandas()
     plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    plain.encode_special_tokens = True
     for doc_id, text, *_ in ROWS:
         if doc_id != 3:
             rows = pieces[pieces["doc_id"] == doc_id].sort_values("start")
@@ -124,6 +123,27 @@ def test_pieces_hold_each_token_once(spark, odd_docs, no_docs):
                                   Workspace(spark, "t")).count() == 0
 
 
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_ids_of_whole_tables_equal_the_tokenizer(spark, folder):
+    plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    docs = spark.read.parquet(tables(folder) + "/documents.parquet")
+    texts = {r.doc_id: r.text or "" for r in docs.collect()}
+    for row in packing.tokenize(docs, packing.default_vocabulary()).collect():
+        ids = plain.encode(texts[row.doc_id], add_special_tokens=False).ids
+        assert np.frombuffer(row.ids, dtype="<u4").tolist() == [*ids, 0]
+
+
+def test_the_end_of_text_string_is_one_token(spark):
+    # Made-up texts with a tokenizer's control string beside words, blanks and line ends.
+    texts = ["<|endoftext|>", "a<|endoftext|> b", "a <|endoftext|>b <|endoftext|>", "<|endoftext|",
+             "a  <|endoftext|>  b\n<|endoftext|>"]
+    plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    words = packing.WordIds(packing.load_vocabulary(packing.default_vocabulary()))
+    for text in texts:
+        assert packing.encode_text(text, words).tolist() == plain.encode(
+            text, add_special_tokens=False).ids
+
+
 def test_neighbours_on_the_curve_are_neighbours_on_the_grid():
     grid = np.array(list(itertools.product(range(8), repeat=3)))
     keys = packing.hilbert_keys(grid, bits=3)

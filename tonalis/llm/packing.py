@@ -25,6 +25,7 @@ from tonalis.llm.common import Workspace, read_table
 
 SEQUENCE_TOKENS = 1024
 END_ID = 0
+END_OF_TEXT = "<|endoftext|>"
 DIMENSIONS = 3
 GRID_BITS = 10
 CACHED_WORDS = 1 << 20
@@ -47,7 +48,7 @@ class WordIds(dict):
         return ids
 
     def encode(self, text: str) -> bytes:
-        return array("I", self.encoding.encode_ordinary(text)).tobytes()
+        return array("I", self.encoding.encode(text, allowed_special="all")).tobytes()
 
 
 def encode_text(text: str, words: WordIds) -> np.ndarray:
@@ -63,11 +64,11 @@ def encode_text(text: str, words: WordIds) -> np.ndarray:
 
 
 def load_vocabulary(path: str) -> tiktoken.Encoding:
-    """A byte-level vocabulary from a file of ranks, without special tokens."""
+    """A byte-level vocabulary from a file of ranks; the end-of-text string is one more token."""
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     return tiktoken.Encoding(os.path.basename(path), pat_str=WORD_SPLIT, mergeable_ranks=ranks,
-                             special_tokens={})
+                             special_tokens={END_OF_TEXT: len(ranks)})
 
 
 def hilbert_keys(points: np.ndarray, bits: int = GRID_BITS) -> np.ndarray:
