@@ -14,9 +14,8 @@ from tonalis.functions.clock import utc_day
 from tonalis.operators import posts as ops
 from tonalis.operators.validation import (posts_from_batches, validate_batches, validate_tweets)
 from tonalis.plans.feed import Feed
-from tonalis.plans.reports import stage
 from tonalis.plans.uploads import spread_uploads
-from tonalis.session import new_job_dir, spread
+from tonalis.session import new_job_dir, spread, stage
 from tonalis.sources import uploads as src
 from tonalis.sources.tables import read_batches
 

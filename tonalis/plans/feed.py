@@ -27,8 +27,7 @@ from tonalis.operators import posts as ops
 from tonalis.operators import ranking
 from tonalis.operators.validation import accepted_rows, collapse_copies
 from tonalis.operators.validation import validate_tweets as _validate_tweets
-from tonalis.plans.reports import stage
-from tonalis.session import new_job_dir, spread
+from tonalis.session import new_job_dir, spread, stage
 from tonalis.sources.tables import read_lexicon, read_tweets
 
 SCORED_COLUMNS = ("msg_id", "text", "cleaned", "positive_score", "negative_score",

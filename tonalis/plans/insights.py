@@ -19,8 +19,7 @@ from tonalis.operators import posts as ops
 from tonalis.operators import ranking
 from tonalis.operators.validation import collapse_copies
 from tonalis.plans.feed import Feed
-from tonalis.plans.reports import stage
-from tonalis.session import new_job_dir
+from tonalis.session import new_job_dir, stage
 from tonalis.sources.tables import read_tweets
 
 

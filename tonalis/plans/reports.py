@@ -27,6 +27,7 @@ from tonalis.functions.stats import batch_statistics
 from tonalis.operators import ranking
 from tonalis.paths import exists as path_exists
 from tonalis.paths import list_names, make_dirs, move, remove_own
+from tonalis.session import stage
 
 REPORTS = ("sentiment_counts", "top_hashtags", "positive_samples", "negative_samples",
            "detailed_analysis")
@@ -142,9 +143,3 @@ def run_receipts(scored: DataFrame, run: str = "run_id", total_name: str = "tota
     """Statistics and written report names per run."""
     stats = batch_statistics(scored, run, *keys, total_name=total_name)
     return stats.withColumn("files_created", report_names(F.col(run)))
-
-
-def stage(df: DataFrame, folder: str, mode: str = "errorifexists") -> DataFrame:
-    """Write ``df`` once as Parquet and read it back, cutting its lineage."""
-    df.write.mode(mode).parquet(folder)
-    return df.sparkSession.read.parquet(folder)
