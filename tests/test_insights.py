@@ -12,6 +12,8 @@ import pytest
 
 import brute
 from conftest import lexicon_of
+from conftest import tables as tables_of
+from pyspark.sql import functions as F
 from test_feed_jobs import case, occurrences, rows
 from tonalis.plans import archive, insights
 
@@ -147,4 +149,35 @@ def test_archive_loads_day_by_day(spark, case, tmp_path):
                 for p in ("whole", "halves")]
     only = rows(rejected[0], "origin", "origin_id", "reason")
     assert only and all(isinstance(d, dt.date) for d in days)
-    assert set(rows(rejected[1], "origin", "origin_id", "reason")) <= set(only)
+    loaded_days = {d for (d,) in rows(rejected[0], "day")} & set(days)
+    assert rows(rejected[1], "origin", "origin_id", "reason") == rows(
+        rejected[0].where(F.col("day").isin(loaded_days)), "origin", "origin_id", "reason")
+
+
+def test_archive_forgets_posts_that_were_withdrawn(spark, tmp_path):
+    source, tables, out = tables_of("odd"), str(tmp_path / "tables"), str(tmp_path / "archive")
+    days = [dt.date(2026, 3, d) for d in range(1, 32)]
+
+    def write(gone):
+        for name, at in (("tweets", "received_at"), ("batches", "submitted_at"),
+                         ("uploads", "uploaded_at"), ("lexicon", None)):
+            df = spark.read.parquet(f"{source}/{name}.parquet")
+            if at:
+                df = df.where(~F.to_date(at).isin(gone))
+            df.write.mode("overwrite").parquet(f"{tables}/{name}.parquet")
+
+    def stored():
+        return [collections.Counter(r.day for r in spark.read.parquet(f"{out}/{t}").select("day")
+                                    .collect()) for t in ("archive", "quarantine")]
+
+    write(gone=[days[0]])
+    archive.scored_archive(spark, tables, out)
+    before = stored()
+    write(gone=[days[0], days[4], days[5]])
+    archive.scored_archive(spark, tables, out, [days[4]])
+    after = stored()
+    for old, new in zip(before, after):
+        assert old[days[4]] and new == collections.Counter(
+            {day: n for day, n in old.items() if day != days[4]})
+    archive.scored_archive(spark, tables, out)
+    assert not any(new[days[5]] for new in stored())

@@ -128,6 +128,11 @@ def confidence_milli(conf: Column) -> Column:
     return F.round(conf * 1000).cast("bigint")
 
 
+def mood(label: Column) -> Column:
+    """A label as a number: 1 positive, 0 neutral, -1 negative."""
+    return F.when(label == POSITIVE, 1).when(label == NEGATIVE, -1).otherwise(0)
+
+
 def confidence_percent(conf: Column) -> Column:
     """Confidence as a whole percentage, halves rounded up."""
     return F.floor(conf * 100 + 0.5).cast("int")

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tonalis import paths
 from tonalis.functions.clock import utc_day
 from tonalis.operators import posts as ops
 from tonalis.operators.validation import (posts_from_batches, validate_batches, validate_tweets)
@@ -35,12 +36,13 @@ def load_archive(spark: SparkSession, tables_dir: str, folder: str,
     """Load the posts of the given UTC days, or of all, into the tables of ``folder``.
 
     ``archive`` holds scored posts, ``quarantine`` rejected messages, requests and files with their
-    reason. Both are partitioned by day; a load replaces the days it has rows for and no others.
+    reason. Both are partitioned by day; a load replaces the given days and no others, so posts that
+    the sources no longer hold leave the archive.
     """
     feed = Feed(spark, tables_dir)
     batches = read_batches(spark, tables_dir)
-    files = stage(src.parse_uploads(spread_uploads(spark, tables_dir)),
-                  os.path.join(folder, f"_parsed_{uuid.uuid4().hex}"))
+    parsed = os.path.join(folder, f"_parsed_{uuid.uuid4().hex}")
+    files = stage(src.parse_uploads(spread_uploads(spark, tables_dir)), parsed)
     at, text, reason = F.col("pos"), F.col("text"), F.col("reason")
     accepted_files = files.filter(reason.isNull()).select(
         "upload_id", "uploaded_at", F.posexplode("posts").alias("pos", "text"))
@@ -59,9 +61,31 @@ def load_archive(spark: SparkSession, tables_dir: str, folder: str,
         posts, rejected = (df.filter(F.col("day").isin(*days)) for df in (posts, rejected))
     scored = ops.score_posts(posts, feed.lexicon, keep_cleaned=False)
     for df, name in ((scored, "archive"), (rejected, "quarantine")):
-        (df.repartition("day", F.pmod(F.xxhash64("origin_id"), F.lit(64)))
-         .write.partitionBy("day").mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").parquet(os.path.join(folder, name)))
+        replace_days(df, os.path.join(folder, name), days)
+    paths.remove_own(spark, parsed)
+
+
+def replace_days(rows: DataFrame, table: str, days: Sequence[_dt.date] | None = None) -> None:
+    """Write ``rows`` to a table partitioned by day, in place of what it holds of the given days.
+
+    Without ``days``, all days are replaced. A day that has no rows any more is left empty.
+    """
+    spark = rows.sparkSession
+
+    def files() -> dict[str, list[str]]:
+        stored = [n for n in paths.list_names(spark, table) if n.startswith("day=")]
+        chosen = stored if days is None else [n for n in stored if n[4:] in map(str, days)]
+        return {name: sorted(paths.list_names(spark, os.path.join(table, name))) for name in chosen}
+
+    before = files()
+    (rows.repartition("day", F.pmod(F.xxhash64("origin_id"), F.lit(64)))
+     .write.partitionBy("day").mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").parquet(table))
+    after = files()
+    # Every write names its files anew, so a day with the same files as before got no rows.
+    for name in (name for name, held in before.items() if held == after[name]):
+        (spark.createDataFrame([], rows.drop("day").schema).write.mode("overwrite")
+         .parquet(os.path.join(table, name)))
 
 
 def scored_archive(spark: SparkSession, tables_dir: str, output_dir: str | None = None,

@@ -109,9 +109,8 @@ def batch_report_runs(spark: SparkSession, tables_dir: str, output_dir: str | No
      .write.mode("errorifexists").parquet(os.path.join(out, f"_quarantine_{token}")))
     items = score_items(_posts_from_batches(batches), read_lexicon(spark, tables_dir))
     run_id = F.concat(F.lit("batch_"), F.col("batch_id").cast("string"), F.lit(f"_{token}"))
-    scored = reports.stage(items.withColumn("run_id", run_id),
-                           os.path.join(out, f"_scored_{token}"))
-    reports.write_report_runs(scored, out, key="pos", k=k, n=n, seed=seed)
-    receipts = reports.run_receipts(scored, keys=("batch_id",))
-    return receipts.select("batch_id", "run_id", "total_analyzed", *STATISTICS_COLUMNS,
-                           "files_created")
+    with reports.stored_posts(items.withColumn("run_id", run_id), out) as scored:
+        reports.write_report_runs(scored, out, key="pos", k=k, n=n, seed=seed, small_runs=True)
+        receipts = reports.run_receipts(scored, keys=("batch_id",))
+        return reports.store_receipts(receipts.select(
+            "batch_id", "run_id", "total_analyzed", *STATISTICS_COLUMNS, "files_created"), out)

@@ -30,10 +30,8 @@ def author_hashtag_affinity(spark: SparkSession, tables_dir: str, k: int = 10) -
     (1 positive, 0 neutral, -1 negative). Posts without an author form one group.
     """
     tags = Feed(spark, tables_dir).labelled_tags("hashtag", "user_name", "received_at")
-    sign = (F.when(F.col("sentiment") == scoring.POSITIVE, 1)
-            .when(F.col("sentiment") == scoring.NEGATIVE, -1).otherwise(0))
     per_post = tags.groupBy("user_name", "hashtag", "msg_id").agg(
-        F.count(F.lit(1)).alias("uses"), F.max(sign).alias("sign"),
+        F.count(F.lit(1)).alias("uses"), F.max(scoring.mood(F.col("sentiment"))).alias("sign"),
         F.min(F.struct("received_at", "msg_id", "pos")).alias("first_seen"))
     used = per_post.groupBy("user_name", "hashtag").agg(
         F.sum("uses").alias("count"), F.count(F.lit(1)).alias("posts"),

@@ -17,6 +17,8 @@ fails instead of being overwritten.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 from multiprocessing.pool import ThreadPool
 
 from pyspark.sql import Column, DataFrame, Window
@@ -64,14 +66,22 @@ def top_hashtag_lines(occurrences: DataFrame, run: str = "run_id", k: int = 10)
                       .alias("line"))
 
 
-def sample_lines(scored: DataFrame, key: str, run: str = "run_id", n: int = 10,
-                 seed: int = 42) -> DataFrame:
-    picked = ranking.sample_per_label(scored, n=n, seed=seed, key=key, partition=(run,))
+def with_sample_lines(picked: DataFrame) -> DataFrame:
+    """Add the report that a sampled post belongs to, and its line there."""
     report = F.when(F.col("sentiment") == scoring.POSITIVE, F.lit("positive_samples")).otherwise(
         F.lit("negative_samples"))
     line = F.concat(F.lit("["), scoring.format_two_places(F.col("confidence")), F.lit("] "),
                     F.col("text"))
-    return picked.select(run, report.alias("report"), line.alias("line"), "rank")
+    return picked.withColumn("report", report).withColumn("line", line)
+
+
+def sample_lines(scored: DataFrame, key: str, run: str = "run_id", n: int = 10,
+                 seed: int = 42) -> DataFrame:
+    """Lines of the sample reports. Posts are drawn without their texts, which only those drawn get."""
+    picked = ranking.sample_per_label(scored.select(run, key, "sentiment", "confidence"), n=n,
+                                      seed=seed, key=key, partition=(run,))
+    return with_sample_lines(picked.join(scored.select(run, key, "text"), [run, key])).select(
+        run, "report", "line")
 
 
 def detail_records(scored: DataFrame, run: str = "run_id") -> DataFrame:
@@ -91,19 +101,21 @@ def _write_partitioned(df: DataFrame, folder: str, run: str, fmt: str = "text")
 
 def write_report_runs(scored: DataFrame, out_dir: str, key: str, run: str = "run_id",
                       run_ids: list[str] | None = None, k: int = 10, n: int = 10,
-                      seed: int = 42) -> None:
+                      seed: int = 42, small_runs: bool = False) -> None:
     """Write the five reports of every run in ``scored`` under ``out_dir``.
 
     ``scored`` holds one row per post with ``run``, ``key`` (unique within a run), text,
     cleaned, the three scores, sentiment and confidence. It should be a stored table: each
     report reads it once. ``run_ids`` names runs that must get (possibly empty) reports even
-    without posts.
+    without posts. With ``small_runs``, such as single requests, a run's details are one file.
     """
     spark = scored.sparkSession
     staging = os.path.join(out_dir, f"_staging_{os.urandom(4).hex()}")
     existing = set(list_names(spark, out_dir))
 
     detail = detail_records(scored, run)
+    if small_runs:
+        detail = detail.repartition(run)
     _write_partitioned(detail, os.path.join(staging, "detailed_analysis"), run, "json")
     runs = sorted({name.split("=", 1)[1] for name in
                    list_names(spark, os.path.join(staging, "detailed_analysis"))
@@ -143,3 +155,18 @@ def run_receipts(scored: DataFrame, run: str = "run_id", total_name: str = "tota
     """Statistics and written report names per run."""
     stats = batch_statistics(scored, run, *keys, total_name=total_name)
     return stats.withColumn("files_created", report_names(F.col(run)))
+
+
+@contextmanager
+def stored_posts(posts: DataFrame, out_dir: str) -> Iterator[DataFrame]:
+    """Store the posts of report runs while their reports are written, and delete them then."""
+    path = os.path.join(out_dir, f"_posts_{os.urandom(4).hex()}")
+    try:
+        yield stage(posts, path)
+    finally:
+        remove_own(posts.sparkSession, path)
+
+
+def store_receipts(receipts: DataFrame, out_dir: str) -> DataFrame:
+    """Store the runs' receipts, which then no longer depend on the posts."""
+    return stage(receipts, os.path.join(out_dir, f"_receipts_{os.urandom(4).hex()}"))

@@ -135,20 +135,17 @@ def file_report_runs(spark: SparkSession, tables_dir: str, output_dir: str | Non
     out = new_job_dir(spark, "file_reports", output_dir)
     token = uuid.uuid4().hex[:8]
     uploads = spread_uploads(spark, tables_dir, REPORT_ROUTE)
-    parsed = reports.stage(src.parse_uploads(uploads).drop("uploaded_at"),
-                           os.path.join(out, f"_parsed_{token}"))
-    posts = src.ingest_uploads(None, cap, parsed)
     run_id = F.concat(F.lit("file_"), F.col("upload_id").cast("string"), F.lit(f"_{token}"))
-    scored = reports.stage(
-        ops.score_posts(posts, read_lexicon(spark, tables_dir)).withColumn("run_id", run_id),
-        os.path.join(out, f"_scored_{token}"))
-    reports.write_report_runs(scored, out, key="seq", k=k, n=n, seed=seed)
-    receipts = reports.run_receipts(scored, keys=("upload_id",))
     ok = F.col("reason").isNull()
-    joined = parsed.select("upload_id", "filename", "reason").join(receipts, "upload_id", "left")
-    return joined.select(
-        "upload_id", "filename", "reason", F.when(ok, F.col("run_id")).alias("run_id"),
-        F.when(ok, F.col("total_analyzed")).alias("total_tweets"), "total_analyzed",
-        *STATISTICS_COLUMNS,
-        F.when(ok, F.col("files_created")).otherwise(F.array().cast("array<string>"))
-        .alias("files_created"))
+    with reports.stored_posts(src.parse_uploads(uploads).drop("uploaded_at"), out) as parsed:
+        posts = ops.score_posts(src.ingest_uploads(None, cap, parsed), read_lexicon(spark, tables_dir))
+        with reports.stored_posts(posts.withColumn("run_id", run_id), out) as scored:
+            reports.write_report_runs(scored, out, key="seq", k=k, n=n, seed=seed, small_runs=True)
+            receipts = reports.run_receipts(scored, keys=("upload_id",))
+            joined = parsed.select("upload_id", "filename", "reason").join(receipts, "upload_id",
+                                                                           "left")
+            return reports.store_receipts(joined.select(
+                "upload_id", "filename", "reason", F.when(ok, F.col("run_id")).alias("run_id"),
+                F.when(ok, F.col("total_analyzed")).alias("total_tweets"), "total_analyzed",
+                *STATISTICS_COLUMNS, F.when(ok, F.col("files_created")).otherwise(
+                    F.array().cast("array<string>")).alias("files_created")), out)

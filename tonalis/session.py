@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 import os
 import tempfile
 import uuid
@@ -51,6 +52,14 @@ def new_job_dir(spark: SparkSession, name: str, output_dir: str | None = None) -
     return os.path.join(output_root(spark), f"{name}_{stamp}_{uuid.uuid4().hex[:8]}")
 
 
+def reports_dir(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> str:
+    """The folder that all report runs over one folder of tables share, so their ids can't repeat."""
+    if output_dir:
+        return output_dir
+    source = hashlib.sha256(tables_dir.rstrip("/").encode()).hexdigest()[:12]
+    return os.path.join(output_root(spark), "reports", source)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder, set under the output root only where it is unset."""
     ckpt = _checkpoint_dir(spark)
