@@ -68,6 +68,16 @@ def test_score_posts(spark, case):
                 "emoji_score") == want
 
 
+def test_clean_texts_and_tokens(spark, case):
+    folder, _, acc, _ = case
+    assert rows(feed.clean_text(spark, folder), "msg_id", "cleaned") == sorted(
+        zip(acc.msg_id, acc.cleaned))
+    assert rows(feed.score_posts(spark, folder), "msg_id", "text", "cleaned") == sorted(
+        zip(acc.msg_id, acc.text, acc.cleaned))
+    assert rows(feed.tokenize(spark, folder), "msg_id", "tokens") == sorted(
+        zip(acc.msg_id, acc.tokens))
+
+
 def test_sentiment_counts_and_means(spark, case):
     folder, _, acc, _ = case
     counts = dict(rows(feed.sentiment_counts(spark, folder), "sentiment", "count"))
@@ -147,6 +157,14 @@ def test_explode_hashtags(spark, case):
     assert got == want
 
 
+def test_explode_mentions(spark, case):
+    folder, _, acc, _ = case
+    want = sorted((r.msg_id, pos, mention, r.sentiment) for r in acc.itertuples()
+                  for pos, mention in enumerate(r.mentions))
+    assert want and rows(feed.explode_mentions(spark, folder), "msg_id", "pos", "mention",
+                         "sentiment") == want
+
+
 def test_hashtag_sentiment(spark, case):
     folder, _, acc, _ = case
     occ = occurrences(acc, "hashtags")

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import collections
+import datetime as dt
 import os
 
+import pandas as pd
 import pytest
-from conftest import DATA_DIR, tables
+from conftest import DATA_DIR, lexicon_of, tables
 from pyspark.sql import functions as F
 
+import brute
+from test_feed_jobs import python_client_time
 from tonalis.plans import batches as batch_jobs
 from tonalis.plans import feed
 from tonalis.streaming import feed as feed_streams
@@ -75,15 +80,25 @@ def test_streams_across_restart(spark, growing, tmp_path):
         batch_jobs.analyze_batches(spark, source).filter(F.lit(True)), *batch_cols)
 
 
-def test_event_time_stream_emits_closed_hours(spark, tmp_path):
-    folder = tables("sf0.001")
-    hours = feed_streams.event_time_sentiment_stream(spark, folder, str(tmp_path / "ev"))
-    got = hours.collect()
-    assert got, "some hours close within the data"
-    for r in got:
-        assert r.total == r.positive + r.negative + r.neutral
-        assert (r.hour_end - r.hour_start).total_seconds() == 3600
-    assert len({r.hour_start for r in got}) == len(got)
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_event_time_stream_counts_closed_hours(spark, tmp_path, name):
+    folder = tables(name)
+    lexicon = brute.lexicon_dict(lexicon_of(folder))
+    hours, newest = collections.defaultdict(collections.Counter), dt.datetime.min
+    raw = pd.read_parquet(os.path.join(folder, "tweets.parquet")).drop_duplicates("msg_id")
+    for r in raw[raw.text.map(brute.accepted)].itertuples():
+        at = python_client_time(r.client_time)
+        if at is None or at > r.received_at + dt.timedelta(minutes=5):
+            continue
+        at = at.replace(tzinfo=None)
+        newest = max(newest, at)
+        hours[at.replace(minute=0, second=0, microsecond=0)][
+            brute.score(r.text, lexicon)["sentiment"]] += 1
+    hour = dt.timedelta(hours=1)
+    want = sorted((start, start + hour, n.total(), n["POSITIVE"], n["NEGATIVE"], n["NEUTRAL"])
+                  for start, n in hours.items() if start + hour <= newest - 2 * hour)
+    found = feed_streams.event_time_sentiment_stream(spark, folder, str(tmp_path / "ev"))
+    assert want and sorted(map(tuple, found.collect())) == want
 
 
 def test_more_streams_equal_batch(spark, tmp_path):

@@ -8,7 +8,7 @@ import os
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
-from conftest import DATA_DIR, tables
+from conftest import DATA_DIR, lexicon_of, tables
 
 import brute
 from tonalis.plans import uploads as upload_jobs
@@ -151,6 +151,21 @@ def test_rejects_and_ingest_partition_uploads(spark, upload_table, tmp_path):
     assert {r.upload_id for r in posts} | set(rejects) == set(expected)
 
 
+def test_score_upload_posts(spark, upload_table):
+    folder, pdf, expected = upload_table
+    lexicon = brute.lexicon_dict(lexicon_of(folder))
+    fields = ("cleaned", "positive_score", "negative_score", "emoji_score", "sentiment", "confidence")
+    routes = dict(zip(pdf.upload_id, pdf.route))
+    want = []
+    for upload, (reason, posts) in expected.items():
+        for seq, text in enumerate(() if reason else posts[:1000]):
+            scores = brute.score(text, lexicon)
+            want.append((upload, seq, routes[upload], text, *[scores[f] for f in fields]))
+    found = upload_jobs.score_upload_posts(spark, folder).select(
+        "upload_id", "seq", "route", "text", *fields).collect()
+    assert sorted(map(tuple, found)) == sorted(want)
+
+
 @pytest.mark.parametrize("content, reason, posts", [
     ('["a"] x', "invalid_json", None),
     ('["a"]["b"]', "invalid_json", None),
