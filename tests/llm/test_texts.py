@@ -20,14 +20,44 @@ def test_marginals_equal_the_sum_over_all_taggings():
     rng = np.random.default_rng(1)
     transition = rng.normal(size=(2, 2))
     scores = [rng.normal(size=n) for n in (4, 1, 0, 6)]
-    for given, found in zip(scores, toxicity.marginals(scores, transition)):
-        total, toxic = 0.0, np.zeros(len(given))
+    marginals, pairs = toxicity.forward_backward(scores, transition, count_pairs=True)
+    expected = np.zeros((2, 2))
+    for given, found in zip(scores, marginals):
+        total, toxic, follows = 0.0, np.zeros(len(given)), np.zeros((2, 2))
         for tags in itertools.product((0, 1), repeat=len(given)):
             path = [0, *tags]
             weight = np.exp(given @ np.array(tags, dtype=float)
                             + sum(transition[a, b] for a, b in zip(path, path[1:])))
             total, toxic = total + weight, toxic + weight * np.array(tags)
+            if tags:
+                follows += weight * toxicity.count_pairs(np.array(tags), np.array([len(tags)]))
         assert np.allclose(found, toxic / total)
+        expected += follows / total
+    assert np.allclose(pairs, expected)
+
+
+def test_pairs_of_tags_start_anew_with_each_text():
+    tags = np.array([1.0, 1, 0, 1])
+    assert toxicity.count_pairs(tags, np.array([2, 4])).tolist() == [[1, 2], [0, 1]]
+
+
+def test_spans_are_offsets_into_the_text_as_given(spark):
+    # Made-up labelled texts: one word marks the toxic ones.
+    rng = np.random.default_rng(0)
+    words = [f"word{chr(97 + i)}" for i in range(26)]
+    made = [" ".join([*rng.choice(words, 6), *["badword"] * toxic, *rng.choice(words, 6)])
+            for toxic in (0, 1) * 80]
+    model = toxicity.train(made, [0, 1] * 80)
+    for given in ("İa badword", "İİİ BADWORD a", "worda badword.", "ΑΣ badword"):
+        row = toxicity.score_texts(texts(spark, given), "text", "t", model).first()
+        assert [given[s.start:s.end].lower() for s in row.t.spans] == ["badword"]
+
+
+def test_long_texts_are_drawn_evenly_for_training():
+    long = " ".join(f"w{i}" for i in range(30_000)) + " " + "x" * 5000
+    kept = [int(w[1:]) for w in toxicity.training_text(long).split()]
+    assert toxicity.training_text("A b,\nc") == "A b c" and len(kept) == 10_000
+    assert kept == sorted(set(kept)) and kept[-1] > 29_500
 
 
 def test_toxicity_is_right_on_held_out_documents(spark):

@@ -27,6 +27,9 @@ from tonalis.llm.common import crc_fold, read_table
 
 HELD_OUT_FOLDS = 5
 TRAINING_ROWS = 1200
+TRAINING_STRETCHES = 250
+STRETCH_WORDS = 40
+LONGEST_WORD = 100
 BUCKETS = 1 << 18
 MIN_EVIDENCE = 14.0
 MIN_SHARE = 0.8
@@ -42,10 +45,26 @@ def word_features(word: str) -> list[int]:
     return [zlib.crc32(p.encode("utf-8", "replace")) % BUCKETS for p in parts]
 
 
+def words_of(text: str) -> list[str]:
+    """The lower-case words of a text, one for each match of ``WORD`` in it."""
+    lowered = text.lower()
+    if len(lowered) == len(text):
+        return WORD.findall(lowered)
+    # Some capitals become two characters, of which one ends a word.
+    return [word.lower() for word in WORD.findall(text)]
+
+
 def marginals(scores: list[np.ndarray], transition: np.ndarray) -> list[np.ndarray]:
-    """Each word's probability of the toxic state, for many texts side by side.
+    """Each word's probability of the toxic state, for many texts side by side."""
+    return forward_backward(scores, transition)[0]
+
+
+def forward_backward(scores: list[np.ndarray], transition: np.ndarray,
+                     count_pairs: bool = False) -> tuple[list[np.ndarray], np.ndarray]:
+    """Each word's probability of the toxic state, and how often a state is expected to follow another.
 
-    ``scores`` are log-odds of the toxic state by the word alone, ``transition`` the weights from
+    The expected numbers are for all neighbouring words together, and for the clean state before each
+    text and its first word; they are zeros unless asked for. ``scores`` are log-odds of the toxic state by the word alone, ``transition`` the weights from
     state to state. Texts are laid out by position, longest first, so one step handles the same
     position of all texts and memory follows the number of words.
     """
@@ -53,7 +72,7 @@ def marginals(scores: list[np.ndarray], transition: np.ndarray) -> list[np.ndarr
     order = np.argsort(-lengths, kind="stable")
     order = order[lengths[order] > 0]
     if not len(order):
-        return [np.zeros(0) for _ in scores]
+        return [np.zeros(0) for _ in scores], np.zeros((2, 2))
     longest = int(lengths[order[0]])
     active = len(order) - np.searchsorted(np.sort(lengths[order]), np.arange(longest), "right")
     offsets = np.concatenate(([0], np.cumsum(active)))
@@ -76,7 +95,16 @@ def marginals(scores: list[np.ndarray], transition: np.ndarray) -> list[np.ndarr
             (leave + after * keep) / (stay + after * enter))
     toxic = forward * backward
     toxic /= 1 + toxic
-    return [toxic[places[i]] if i in places else np.zeros(0) for i in range(len(scores))]
+    pairs = np.zeros((2, 2))
+    if count_pairs:
+        later = np.arange(active[0], len(odds))
+        before = forward[later - np.repeat(active[:-1], active[1:])]
+        after = odds[later] * backward[later]
+        joint = np.array([[np.full(len(later), stay), enter * after],
+                          [leave * before, keep * before * after]])
+        pairs = (joint / joint.sum(axis=(0, 1))).sum(axis=2)
+        pairs[0] += active[0] - toxic[:active[0]].sum(), toxic[:active[0]].sum()
+    return [toxic[places[i]] if i in places else np.zeros(0) for i in range(len(scores))], pairs
 
 
 @dataclass
@@ -137,14 +165,14 @@ def toxic_features(texts: list[list[str]], labels: np.ndarray) -> set[str]:
 
 
 def train(texts: Iterable[str], labels: Iterable[int], epochs: int = 8,
-          window: int = 40, seed: int = 5) -> ToxicityModel:
+          window: int = STRETCH_WORDS, seed: int = 5) -> ToxicityModel:
     """Fit the field to labelled documents by gradient ascent on the tags' log-likelihood.
 
     Texts are cut into windows of words; all windows with a toxic word are used and twice as many
     without. Without any toxic document, the model scores every text near 0.
     """
     labels = np.array(list(labels), dtype=int)
-    words = [WORD.findall(t.lower()) for t in texts]
+    words = [words_of(t) for t in texts]
     marks = toxic_features(words, labels)
     numbers = {w: i for i, w in enumerate(sorted({w for text in words for w in text}))}
     features = np.full((len(numbers) + 1, 8), BUCKETS)
@@ -173,16 +201,14 @@ def train(texts: Iterable[str], labels: Iterable[int], epochs: int = 8,
             ends = np.cumsum([len(piece) for piece, _ in batch])
             scores = np.split(weights[features[ids]].sum(axis=1), ends[:-1])
             tags = np.concatenate([t for _, t in batch])
-            toxic = np.concatenate(marginals(scores, transition))
+            found, expected = forward_backward(scores, transition, count_pairs=True)
+            toxic = np.concatenate(found)
             gradient = np.bincount(features[ids].ravel(), np.repeat(tags - toxic, 8),
                                    BUCKETS + 1) - 1e-3 * weights
             gradient[BUCKETS] = 0
             squares += gradient ** 2
             weights += 0.5 * gradient / np.sqrt(squares)
-            inside = np.ones(len(ids), dtype=bool)
-            inside[ends - 1] = False
-            left = np.flatnonzero(inside)
-            step = _pairs(tags, left) - _pairs(toxic, left)
+            step = count_pairs(tags, ends) - expected
             moved += step ** 2
             transition += 0.1 * step / np.sqrt(moved)
     model = ToxicityModel(weights[:-1].astype(np.float32), transition, np.array([-4.0, 4.0]))
@@ -192,10 +218,11 @@ def train(texts: Iterable[str], labels: Iterable[int], epochs: int = 8,
     return model
 
 
-def _pairs(toxic: np.ndarray, left: np.ndarray) -> np.ndarray:
-    """How often each state follows each other state, for words at ``left`` and after them."""
-    states = np.stack([1 - toxic, toxic])
-    return states[:, left] @ states[:, left + 1].T
+def count_pairs(tags: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """How often each state follows another in tagged texts that end at ``ends``, from a clean start."""
+    before = np.concatenate(([0], tags[:-1])).astype(int)
+    before[ends[:-1]] = 0
+    return np.bincount(2 * before + tags.astype(int), minlength=4).reshape(2, 2).astype(float)
 
 
 def _fit_curve(x: np.ndarray, labels: np.ndarray) -> np.ndarray:
@@ -221,7 +248,7 @@ def score_texts(df: DataFrame, text: str, name: str, model: ToxicityModel) -> Da
     @F.pandas_udf(f"score double, spans {SPANS}")
     def score(texts: pd.Series) -> pd.DataFrame:
         texts = [t or "" for t in texts]
-        toxic = marginals([model.word_scores(WORD.findall(t.lower()), cache) for t in texts],
+        toxic = marginals([model.word_scores(words_of(t), cache) for t in texts],
                           model.transition)
         spans = [_spans(t, m) if (m > 0.5).any() else [] for t, m in zip(texts, toxic)]
         return pd.DataFrame({"score": model.document_scores(toxic), "spans": spans})
@@ -230,24 +257,37 @@ def score_texts(df: DataFrame, text: str, name: str, model: ToxicityModel) -> Da
 
 
 def _spans(text: str, toxic: np.ndarray) -> list[dict]:
-    """Offsets of toxic words; lower-casing may lengthen a text, so words are found anew."""
     places = [m.span() for m in WORD.finditer(text)]
-    if len(places) != len(toxic):
-        places = [m.span() for m in WORD.finditer(text.lower())]
     return [{"start": places[i][0], "end": places[i][1], "probability": float(toxic[i])}
             for i in np.flatnonzero(toxic > 0.5)]
 
 
+def training_text(text: str) -> str:
+    """A text's words for training; of a long text, stretches drawn evenly over all of it."""
+    words = [m.group() for m in WORD.finditer(text) if m.end() - m.start() <= LONGEST_WORD]
+    starts = range(0, len(words), STRETCH_WORDS)
+    if len(starts) > TRAINING_STRETCHES:
+        starts = [starts[i * len(starts) // TRAINING_STRETCHES] for i in range(TRAINING_STRETCHES)]
+    return " ".join(word for start in starts for word in words[start:start + STRETCH_WORDS])
+
+
 def train_on_labels(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> ToxicityModel:
     """Train on at most ``rows`` toxic and ``rows`` clean documents outside the held-out fold.
 
-    The rows are drawn by a hash of their id. Rows with a null label or text are left out.
+    The rows are drawn by a hash of their id. Rows with a null label or text are left out. Of each
+    document at most ``TRAINING_STRETCHES`` stretches of words come to the driver.
     """
     usable = labels.where((crc_fold("doc_id", HELD_OUT_FOLDS) != 0) & F.col("toxic").isNotNull())
     drawn = [usable.where(F.col("toxic") == value).select("doc_id", F.col("toxic").alias("_toxic"))
              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows) for value in (0, 1)]
+
+    @F.pandas_udf("string")
+    def cut(texts: pd.Series) -> pd.Series:
+        return texts.map(training_text)
+
     sample = (docs.select("doc_id", "text").where(F.col("text").isNotNull())
-              .join(F.broadcast(drawn[0].union(drawn[1])), "doc_id").collect())
+              .join(F.broadcast(drawn[0].union(drawn[1])), "doc_id")
+              .select("doc_id", cut("text").alias("text"), "_toxic").collect())
     sample.sort(key=lambda r: r["doc_id"])
     return train([r["text"] for r in sample], [r["_toxic"] for r in sample])
 
