@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 
 import numpy as np
+import pytest
 
 from conftest import tables
 from tonalis.llm import near_text, near_vectors
@@ -79,6 +80,29 @@ def test_keys_get_shorter_until_pairs_are_found():
     assert (found.keys(sample) == found.keys(pairs)).any(axis=1).mean() > 0.97
 
 
+@pytest.mark.parametrize("dimensions, rank", [(64, 64), (384, 32), (768, 48)])
+def test_tables_find_neighbours_that_vary_as_the_data_do(dimensions, rank):
+    rng = np.random.default_rng(8)
+    directions = rng.standard_normal((rank, dimensions))
+    # A few directions hold most of the variance, as in learned embeddings.
+    draw = lambda n: (rng.standard_normal((n, rank)) / np.sqrt(1 + np.arange(rank))) @ directions
+    tables = near_vectors.learn_tables(draw(1500), 100_000)
+    unit, other = near_vectors.to_unit(draw(3000)), draw(3000)
+    other -= (other * unit).sum(axis=1, keepdims=True) * unit
+    pairs = 0.95 * unit + np.sqrt(1 - 0.95 ** 2) * near_vectors.to_unit(other)
+    assert (tables.keys(unit) == tables.keys(pairs)).any(axis=1).mean() >= 0.98
+
+
+def test_repeated_and_null_keys_keep_their_rows(spark):
+    rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [1.0, 0.1]), (3, [0.0, 1.0]), (3, [-1.0, 0.1]),
+            (None, [1.0, 0.0]), (None, None)]
+    df = spark.createDataFrame(rows, "vec_id LONG, embedding ARRAY<DOUBLE>")
+    found = near_vectors.near_vectors(df, Workspace(spark, "t")).collect()
+    assert sorted(map(tuple, found), key=str) == sorted(
+        [(1, 2, 1), (1, 2, 1), (2, 2, 1), (3, 0, 3), (3, 0, 3), (None, 0, None), (None, 0, None)],
+        key=str)
+
+
 def test_near_vectors_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(near_vectors, "LIST_BLOCK", 10)
     rng = np.random.default_rng(4)

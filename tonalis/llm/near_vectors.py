@@ -69,12 +69,16 @@ def learn_tables(sample: np.ndarray, rows: int, min_cosine: float = MIN_COSINE,
                  seed: int = 2) -> HammingTables:
     """Learn as many tables as finding pairs at exactly ``min_cosine`` takes.
 
+    The pairs are made from the sample: a vector is moved in the direction in which two others differ,
+    since neighbours vary as the data do, not in any direction.
     If ``MAX_TABLES`` don't find enough of them, keys get shorter, which costs longer lists.
     If no length will do, one table gives all vectors the same key, so every pair is compared.
     """
     rng = np.random.default_rng(seed)
     unit = to_unit(sample)
-    other = rng.standard_normal(unit.shape)
+    other = unit[rng.permutation(len(unit))] - unit[rng.permutation(len(unit))]
+    alike = np.linalg.norm(other, axis=1) < 1e-6
+    other[alike] = rng.standard_normal((int(alike.sum()), unit.shape[1]))
     other -= (other * unit).sum(axis=1, keepdims=True) * unit
     other /= np.maximum(np.linalg.norm(other, axis=1, keepdims=True), 1e-12)
     pairs = min_cosine * unit + np.sqrt(1 - min_cosine ** 2) * other
@@ -143,11 +147,12 @@ def near_vectors(vectors: DataFrame, workspace: Workspace, key: str = "vec_id",
     """Link vectors by cosine and group what is linked.
 
     Returns the key, n_links (other vectors with a cosine of at least ``min_cosine``) and
-    component_id, the smallest key that links reach. ``key`` must be unique. Vectors that are
-    null, empty or zero, or hold a null or a number that isn't finite, are alone. Shorter vectors
-    count as filled up with zeros.
+    component_id, the smallest key that links reach. Vectors that are null, empty or zero, or hold a
+    null or a number that isn't finite, are alone, and so are rows with a null key, whose component is
+    null. Shorter vectors count as filled up with zeros. Rows that repeat a key count as links of each
+    other if their vectors are alike, and all get the most links and the smallest component among them.
     """
-    fit = (F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    fit = (F.col(key).isNotNull() & F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
            & F.exists(vector, lambda x: x != 0))
     usable = vectors.where(fit).select(F.col(key).alias("id"), F.col(vector).alias("vector"))
     size = usable.agg(F.max(F.size("vector"))).first()[0] or 0
@@ -164,7 +169,8 @@ def near_vectors(vectors: DataFrame, workspace: Workspace, key: str = "vec_id",
               .join(components, distinct["id"] == components["node"], "left")
               .select("vector", F.coalesce("component", "id").alias("_component"),
                       (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("_links")))
-    named = same.join(groups, "vector").select(F.col("id").alias(key), "_component", "_links")
+    named = same.join(groups, "vector").groupBy(F.col("id").alias(key)).agg(
+        F.min("_component").alias("_component"), F.max("_links").alias("_links"))
     return vectors.select(key).join(named, key, "left").select(
         key, F.coalesce("_links", F.lit(0)).cast("long").alias("n_links"),
         F.coalesce("_component", key).alias("component_id"))
