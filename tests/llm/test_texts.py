@@ -207,3 +207,31 @@ def test_notice_join_finds_every_passage_that_brute_force_finds(spark):
                 if best >= 0.8 * len(notice) - 1e-9:
                     want[row.doc_id, label] = best / len(notice)
     assert found == want and found
+
+
+def brute_containment(words, notice, share=0.8):
+    """The best share of the notice's words in any passage of its length, or 0 below ``share``."""
+    wanted = set(notice.split(" "))
+    length = int(len(notice.split(" ")) / share + 1e-9)
+    best = max((len(wanted & set(words[i:i + length]))
+                for i in range(max(1, len(words) - length + 1))), default=0)
+    return best / len(wanted) if best >= share * len(wanted) - 1e-9 else 0
+
+
+def test_containment_equals_all_passages(spark):
+    # Made-up texts of the notices' own words, other words, repeats and cut notices.
+    rng = np.random.default_rng(12)
+    pool = sorted({w for n in licenses.NOTICES.values() for w in n.split(" ")})
+    made = ["", "permitted", " ".join(pool)]
+    for _ in range(150):
+        notice = list(licenses.NOTICES.values())[rng.integers(len(licenses.NOTICES))].split(" ")
+        kept = [w for w in notice if rng.random() < 0.9]
+        for _ in range(int(rng.integers(0, 5))):
+            kept.insert(int(rng.integers(0, len(kept) + 1)), str(rng.choice([*pool, "other", "x"])))
+        made.append(" ".join([*rng.choice(pool, 5), *kept, *rng.choice(pool, 5)]))
+    found = {(r.doc_id, r.label): r.containment for r in licenses.match_notices(
+        texts(spark, *made), "doc_id", "text").collect()}
+    want = {(i, label): share for i, text in enumerate(made) for label, notice in
+            licenses.NOTICES.items() if (share := brute_containment(text.split(" "), notice))}
+    assert len(want) > 100 and found == want
+    assert licenses.scan_licenses(texts(spark, *made).limit(0), "doc_id", "text").count() == 0

@@ -4,8 +4,10 @@ The second part is a set-similarity join between the passages of all texts and a
 notices. A passage is a run of words, over line ends too, that is a quarter longer than the notice,
 so a few words may stand between the notice's own. Words are ordered by how many texts use them,
 rarest first. A passage that contains the required share of a notice must hold one of the notice's
-first words in that order (its prefix), so only the surroundings of such words are compared. All
-work is done by SQL functions and joins.
+first words in that order (its prefix), so only the surroundings of such words are compared. Texts
+with too few words around one are left out (length filter). A passage is judged from the rarest word
+that it shares, so at each word only it and the notice's later words count; where too few of them are
+near, nothing is compared (positional filter). All work is done by SQL functions and joins.
 """
 
 from __future__ import annotations
@@ -113,24 +115,25 @@ def match_notices(df: DataFrame, key: str, text: str, notices: dict[str, str] =
         ordered = sorted(words, key=rank.get)
         required = math.ceil(min_containment * len(ordered) - 1e-9)
         length = passage_words(notices[label], min_containment)
-        for word in ordered[:len(ordered) - required + 1]:
-            posts.append((word, label, ordered, required, length))
+        for place, word in enumerate(ordered[:len(ordered) - required + 1]):
+            posts.append((word, label, ordered[place:], len(ordered), required, length))
     templates = _literal_table(df.sparkSession, posts)
     prefix = sorted({p[0] for p in posts})
     around = (plain.where(F.arrays_overlap(F.split("_p", " "), F.array(*map(F.lit, prefix))))
               .select(key, F.inline(_surroundings(F.split("_p", " "), prefix,
-                                                  max(p[4] for p in posts)))))
+                                                  max(p[5] for p in posts)))))
     near = F.concat(F.slice("before", F.greatest(F.size("before") - F.col("length") + 2, F.lit(1)),
                             F.col("length") - 1),
                     F.slice("after", F.lit(1), F.col("length")))
     starts = F.sequence(F.lit(1), F.greatest(F.size("_near") - F.col("length") + 1, F.lit(1)))
     best = F.array_max(F.transform(starts, lambda i: F.size(F.array_intersect(
         "words", F.slice("_near", i, F.col("length"))))))
-    return (around.join(F.broadcast(templates), "word").withColumn("_near", near)
+    long_enough = F.size("before") + F.size("after") >= F.col("required")
+    return (around.join(F.broadcast(templates), "word").where(long_enough).withColumn("_near", near)
             .where(F.size(F.array_intersect("words", "_near")) >= F.col("required"))
             .withColumn("_shared", best).where(F.col("_shared") >= F.col("required"))
             .groupBy(key, "label")
-            .agg(F.max(F.col("_shared") / F.size("words")).alias("containment")))
+            .agg(F.max(F.col("_shared") / F.col("n_words")).alias("containment")))
 
 
 def _surroundings(words: Column, wanted: list[str], length: int) -> Column:
@@ -155,8 +158,9 @@ def _literal_table(spark: SparkSession, posts: list[tuple]) -> DataFrame:
     """The notices' prefix words as rows of the plan itself; there are a few dozen."""
     rows = [F.struct(F.lit(word).alias("word"), F.lit(label).alias("label"),
                      F.array(*[F.lit(w) for w in words]).alias("words"),
-                     F.lit(required).alias("required"), F.lit(length).alias("length"))
-            for word, label, words, required, length in posts]
+                     F.lit(n_words).alias("n_words"), F.lit(required).alias("required"),
+                     F.lit(length).alias("length"))
+            for word, label, words, n_words, required, length in posts]
     return spark.range(1).select(F.inline(F.array(*rows)))
 
 
