@@ -12,6 +12,7 @@ import os
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import islice
 
 import pandas as pd
 import pyarrow as pa
@@ -79,25 +80,24 @@ def count_tokens(text: str | None, lengths: FrequentLengths) -> int:
 
 def frequent_lengths(docs: DataFrame, text: str, vocabulary: bytes,
                      rows: int = SURVEYED_ROWS, words: int = FREQUENT_WORDS) -> dict[str, int]:
-    """The token counts of the words that come most often in the first rows Spark reads."""
+    """The token counts of the words that come most often in the first rows of one partition."""
 
     def survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: Counter[str] = Counter()
-        for batch in batches:
-            for value in batch.column(0).to_pylist():
-                for found in split_words(value or ""):
-                    seen.update(w for w in found if len(w) <= CACHED_WORD_CHARS)
-                if len(seen) > CACHED_WORDS:
-                    seen = Counter(dict(seen.most_common(words)))
-        lengths = FrequentLengths(vocabulary, {})
-        top = [word for word, _ in seen.most_common(words)]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(top, pa.string()), pa.array([lengths[w] for w in top], pa.int64())],
-            names=["word", "n_tokens"])
-
-    surveyed = docs.select(text).limit(rows).coalesce(1)
-    return {r.word: r.n_tokens for r in
-            surveyed.mapInArrow(survey, "word string, n_tokens long").toLocalIterator()}
+        texts = (text for batch in batches for text in batch.column(0).to_pylist())
+        for value in islice(texts, rows):
+            for found in split_words(value or ""):
+                seen.update(w for w in found if len(w) <= CACHED_WORD_CHARS)
+            if len(seen) > CACHED_WORDS:
+                seen = Counter(dict(seen.most_common(words)))
+        if seen:
+            lengths = FrequentLengths(vocabulary, {})
+            top = [word for word, _ in seen.most_common(words)]
+            yield pa.RecordBatch.from_pylist([{"words": top, "lengths": [lengths[w] for w in top]}])
+
+    # Taking one row runs one partition, and more only while they hold no word.
+    found = docs.select(text).mapInArrow(survey, "words array<string>, lengths array<long>").first()
+    return dict(zip(found.words, found.lengths)) if found else {}
 
 
 def token_counter(spark: SparkSession, vocabulary: bytes, frequent: dict[str, int]):
