@@ -15,6 +15,7 @@ from tonalis.functions.clock import utc_day
 from tonalis.operators import posts as ops
 from tonalis.operators.validation import (posts_from_batches, validate_batches, validate_tweets)
 from tonalis.plans.feed import Feed
+from tonalis.plans.stored import replace_partitions, without_erased
 from tonalis.plans.uploads import spread_uploads
 from tonalis.session import new_job_dir, spread, stage
 from tonalis.sources import uploads as src
@@ -23,6 +24,8 @@ from tonalis.sources.tables import read_batches
 SCHEMA = ("origin STRING, origin_id BIGINT, pos INT, arrived_at TIMESTAMP, day DATE, text STRING, "
           "positive_score BIGINT, negative_score BIGINT, emoji_score BIGINT, sentiment STRING, "
           "confidence DOUBLE")
+QUARANTINE_SCHEMA = ("origin STRING, origin_id BIGINT, arrived_at TIMESTAMP, day DATE, "
+                     "reason STRING")
 
 
 def _source(rows: DataFrame, origin: str, key: str, arrived: str, *rest) -> DataFrame:
@@ -37,7 +40,7 @@ def load_archive(spark: SparkSession, tables_dir: str, folder: str,
 
     ``archive`` holds scored posts, ``quarantine`` rejected messages, requests and files with their
     reason. Both are partitioned by day; a load replaces the given days and no others, so posts that
-    the sources no longer hold leave the archive.
+    the sources no longer hold leave the archive. Posts erased on request stay out.
     """
     feed = Feed(spark, tables_dir)
     batches = read_batches(spark, tables_dir)
@@ -59,35 +62,13 @@ def load_archive(spark: SparkSession, tables_dir: str, folder: str,
                 .filter(reason.isNotNull()))
     if days is not None:
         posts, rejected = (df.filter(F.col("day").isin(*days)) for df in (posts, rejected))
+    posts, rejected = (without_erased(df, folder) for df in (posts, rejected))
     scored = ops.score_posts(posts, feed.lexicon, keep_cleaned=False)
     for df, name in ((scored, "archive"), (rejected, "quarantine")):
-        replace_days(df, os.path.join(folder, name), days)
+        replace_partitions(df, os.path.join(folder, name), "day", days)
     paths.remove_own(spark, parsed)
 
 
-def replace_days(rows: DataFrame, table: str, days: Sequence[_dt.date] | None = None) -> None:
-    """Write ``rows`` to a table partitioned by day, in place of what it holds of the given days.
-
-    Without ``days``, all days are replaced. A day that has no rows any more is left empty.
-    """
-    spark = rows.sparkSession
-
-    def files() -> dict[str, list[str]]:
-        stored = [n for n in paths.list_names(spark, table) if n.startswith("day=")]
-        chosen = stored if days is None else [n for n in stored if n[4:] in map(str, days)]
-        return {name: sorted(paths.list_names(spark, os.path.join(table, name))) for name in chosen}
-
-    before = files()
-    (rows.repartition("day", F.pmod(F.xxhash64("origin_id"), F.lit(64)))
-     .write.partitionBy("day").mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").parquet(table))
-    after = files()
-    # Every write names its files anew, so a day with the same files as before got no rows.
-    for name in (name for name, held in before.items() if held == after[name]):
-        (spark.createDataFrame([], rows.drop("day").schema).write.mode("overwrite")
-         .parquet(os.path.join(table, name)))
-
-
 def scored_archive(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
                    days: Sequence[_dt.date] | None = None) -> DataFrame:
     """Load the archive and return all of it; with ``days``, only those are loaded anew."""

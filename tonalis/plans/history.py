@@ -16,10 +16,13 @@ from tonalis.functions.stats import distribution
 from tonalis.operators import posts as ops
 from tonalis.operators.validation import posts_from_batches
 from tonalis.plans.feed import Feed
+from tonalis.plans.stored import without_erased
 from tonalis.session import output_root, spread
 from tonalis.sources.tables import read_batches
 
 HISTORY_COLUMNS = ("origin", "origin_id", "pos", "text", "sentiment", "analysis_timestamp")
+SCHEMA = ("origin STRING, origin_id BIGINT, pos INT, text STRING, sentiment STRING, "
+          "analysis_timestamp TIMESTAMP, run_id STRING")
 
 
 def history_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -51,8 +54,9 @@ def write_history(records: DataFrame, history_path: str, run_id: str,
     """Append records to the history table under ``run_id``.
 
     With ``replace``, records already logged under the same run id are replaced instead, so a
-    retried micro-batch logs its records once.
+    retried micro-batch logs its records once. Posts erased on request aren't logged again.
     """
+    records = without_erased(records, os.path.dirname(history_path))
     writer = records.withColumn("run_id", F.lit(run_id)).write.partitionBy("run_id")
     if replace:
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
