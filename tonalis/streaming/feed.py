@@ -5,8 +5,9 @@ whose state lives in the checkpoint, so a copy arriving in a later micro-batch o
 restart is still recognised. Rows are hash-partitioned on msg_id before scoring: that spreads
 the scoring of a micro-batch over all shuffle partitions and is already the partitioning the
 de-duplication state needs, so each stream has one exchange in front of its state.
-Aggregates without an event-time bound run in complete mode (every accepted message counts,
-however late); the event-time job uses a watermark and emits each hour once it closes.
+Aggregates without an event-time bound count every accepted message, however late. Those with few
+groups run in complete mode; those per hashtag or author store what each micro-batch adds. The
+event-time job uses a watermark and emits each hour once it closes.
 """
 
 from __future__ import annotations
@@ -23,14 +24,15 @@ from tonalis.plans.history import default_history, overview, write_history
 from tonalis.sources.tables import read_lexicon, stream_source
 from tonalis.streaming.common import (
     StreamJob, read_epochs, read_snapshot, run_available, snapshot_writer, write_epoch)
+from tonalis.streaming.merged import MergedTable
 
 COUNTS_SCHEMA = "sentiment STRING, count BIGINT"
 TAG_COUNTS_SCHEMA = "hashtag STRING, count BIGINT"
 RANKED_SCHEMA = "rank INT, hashtag STRING, count BIGINT"
 HOURLY_SCHEMA = ("hour_start TIMESTAMP, total BIGINT, positive BIGINT, negative BIGINT, "
                  "neutral BIGINT, average_confidence DOUBLE")
-AUTHOR_SCHEMA = ("user_name STRING, posts BIGINT, positive BIGINT, negative BIGINT, "
-                 "neutral BIGINT, average_confidence DOUBLE")
+AUTHOR_SUMS_SCHEMA = ("user_name STRING, posts BIGINT, positive BIGINT, negative BIGINT, "
+                      "neutral BIGINT, confidence_milli BIGINT")
 SCORED_SCHEMA = ("msg_id BIGINT, tweet STRING, sentiment STRING, confidence DOUBLE, "
                  "positive_score BIGINT, negative_score BIGINT, emoji_score BIGINT, "
                  "analysis_timestamp TIMESTAMP")
@@ -94,6 +96,15 @@ def _complete(job: StreamJob, stream: DataFrame, name: str, schema: str) -> Data
     return read_snapshot(job.spark, out, schema)
 
 
+def _summed(job: StreamJob, stream: DataFrame, name: str, schema: str) -> DataFrame:
+    """Keep sums per value of the schema's first column; a micro-batch writes only its own groups."""
+    key, *sums = (column.split()[0] for column in schema.split(", "))
+    table = MergedTable(job.spark, job.path(name), schema, lambda rows: rows.groupBy(key).agg(
+        *(F.sum(column).alias(column) for column in sums)))
+    run_available(stream, job.checkpoint(name), "append", table.add)
+    return table.read()
+
+
 def sentiment_counts_stream(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
                             dedupe_horizon: str | None = None):
     """Running message counts per label, republished after every micro-batch."""
@@ -106,9 +117,9 @@ def sentiment_counts_stream(spark: SparkSession, tables_dir: str, output_dir: st
 def hashtag_counts_stream(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
                           dedupe_horizon: str | None = None):
     job = StreamJob(spark, "hashtag_counts_stream", output_dir)
-    counts = tag_stream(spark, tables_dir, horizon=dedupe_horizon).groupBy("hashtag").agg(
-        F.count(F.lit(1)).alias("count"))
-    return _complete(job, counts, "hashtag_counts", TAG_COUNTS_SCHEMA)
+    uses = tag_stream(spark, tables_dir, horizon=dedupe_horizon).select(
+        "hashtag", F.lit(1).cast("bigint").alias("count"))
+    return _summed(job, uses, "hashtag_sums", TAG_COUNTS_SCHEMA)
 
 
 def top_hashtags_stream(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
@@ -145,7 +156,14 @@ def author_sentiment_stream(spark: SparkSession, tables_dir: str, output_dir: st
                             dedupe_horizon: str | None = None):
     job = StreamJob(spark, "author_sentiment_stream", output_dir)
     labels = label_stream(spark, tables_dir, "user_name", horizon=dedupe_horizon)
-    return _complete(job, label_breakdown(labels, "user_name"), "authors", AUTHOR_SCHEMA)
+    posts = labels.select(
+        "user_name", F.lit(1).cast("bigint").alias("posts"),
+        *((F.col("sentiment") == label).cast("bigint").alias(label.lower())
+          for label in (scoring.POSITIVE, scoring.NEGATIVE, scoring.NEUTRAL)),
+        scoring.confidence_milli(F.col("confidence")).alias("confidence_milli"))
+    mean = F.col("confidence_milli") / (F.col("posts") * F.lit(1000.0))
+    return _summed(job, posts, "author_sums", AUTHOR_SUMS_SCHEMA).select(
+        "user_name", "posts", "positive", "negative", "neutral", mean.alias("average_confidence"))
 
 
 def score_tweet_stream(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
