@@ -79,7 +79,7 @@ def report_detail(spark: SparkSession, tables_dir: str, output_dir: str | None =
     """Write ``detailed_analysis_<run_id>`` as JSON lines and return the parsed records."""
     run_id = run_id or new_run_id()
     folder = os.path.join(reports_dir(spark, tables_dir, output_dir), f"detailed_analysis_{run_id}")
-    records = reports.detail_records(_single_run(Feed(spark, tables_dir), run_id)).drop("run_id")
+    records = reports.detail_records(_scored_feed(Feed(spark, tables_dir)))
     records.write.mode("errorifexists").json(folder)
     schema = ("tweet STRING, sentiment STRING, confidence DOUBLE, "
               "scores STRUCT<positive: BIGINT, negative: BIGINT, emoji: BIGINT>")
