@@ -15,6 +15,7 @@ from conftest import lexicon_of
 from conftest import tables as tables_of
 from pyspark.sql import functions as F
 from test_feed_jobs import case, occurrences, rows
+from tonalis.functions import scoring
 from tonalis.plans import archive, insights
 
 SIGN = {"POSITIVE": 1, "NEUTRAL": 0, "NEGATIVE": -1}
@@ -181,3 +182,19 @@ def test_archive_forgets_posts_that_were_withdrawn(spark, tmp_path):
             {day: n for day, n in old.items() if day != days[4]})
     archive.scored_archive(spark, tables, out)
     assert not any(new[days[5]] for new in stored())
+
+
+def test_a_change_of_words_splits_posts_into_tokens_once(spark, tmp_path, monkeypatch):
+    def again(*_):
+        raise AssertionError("posts are split again")
+
+    # Made-up posts and terms.
+    folder = str(tmp_path / "tables")
+    spark.createDataFrame([(1, "I don't love it"), (2, "I love it")], "msg_id BIGINT, text STRING"
+                          ).write.parquet(f"{folder}/tweets.parquet")
+    spark.createDataFrame([("love", "word", "POSITIVE"), ("don't", "negator", None)],
+                          "term STRING, kind STRING, polarity STRING").write.parquet(f"{folder}/lexicon.parquet")
+    monkeypatch.setattr(scoring, "_scorer_columns", again)
+    changed = insights.lexicon_change_impact(spark, folder, output_dir=str(tmp_path / "job"))
+    assert rows(changed, "msg_id", "old_positive", "new_positive", "old_negative", "new_negative") == [
+        (1, 1, 0, 0, 1)]

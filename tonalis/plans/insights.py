@@ -158,11 +158,17 @@ def lexicon_change_impact(spark: SparkSession, tables_dir: str, revised: Lexicon
     revised = revised or with_plain_contractions(feed.lexicon)
     names = {"positive": "positive_score", "negative": "negative_score", "emoji": "emoji_score",
              "sentiment": "sentiment", "confidence": "confidence"}
-    both = feed.accepted()
+    # Posts are split into tokens and their emoji counted once, for all lexicons with the same emoji.
+    counts = ("tokens", "positive_emoji", "negative_emoji")
+    both = ops.emoji_score(ops.tokenize(feed.accepted(), feed.lexicon), feed.lexicon).drop("emoji_score")
     for version, lexicon in (("old", feed.lexicon), ("new", revised)):
-        both = ops.score_posts(both, lexicon, keep_cleaned=False).withColumnsRenamed(
+        counted = all(getattr(lexicon, kind) == getattr(feed.lexicon, kind)
+                      for kind in ("positive_emoji", "negative_emoji", "unrated_emoji"))
+        both = scoring.score(both if counted else both.drop(*counts), lexicon, keep_cleaned=False,
+                             counted=counted).withColumnsRenamed(
             {column: f"{version}_{name}" for name, column in names.items()})
     # The scores leave through a generator, which keeps the filter from scoring again below it.
+    both = both.drop(*counts)
     both = both.select(F.inline(F.array(F.struct(*both.columns))))
     differs = (~F.col("old_positive").eqNullSafe(F.col("new_positive"))
                | ~F.col("old_negative").eqNullSafe(F.col("new_negative"))
