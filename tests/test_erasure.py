@@ -10,6 +10,7 @@ from conftest import tables
 from test_feed_jobs import rows
 
 from pyspark.sql import functions as F
+from tonalis.operators import posts as ops
 from tonalis.plans import archive, erasure, history
 from tonalis.sources.uploads import json_authors
 
@@ -81,3 +82,13 @@ def test_authors_of_json_elements(spark):
              (4, "d.json", b'[{"user": "x"}, {"user": "\xff"}]'), (5, "e.json", b"[]")]
     uploads = spark.createDataFrame(files, "upload_id BIGINT, filename STRING, content BINARY")
     assert rows(json_authors(uploads), "upload_id", "pos", "author") == [(1, 0, "x"), (1, 4, "X ")]
+
+
+def test_posts_are_scored_once_for_archive_and_history(spark, tmp_path, monkeypatch):
+    source, out, calls, score = tables("odd"), str(tmp_path), [], ops.score_posts
+    monkeypatch.setattr(ops, "score_posts", lambda *a, **k: calls.append(1) or score(*a, **k))
+    erasure.erase_authors(spark, source, ["nobody at all"], out)
+    assert len(calls) == 1
+    logged = spark.read.parquet(f"{out}/history").select(*history.HISTORY_COLUMNS)
+    records = history.history_records(spark, source).select(*history.HISTORY_COLUMNS)
+    assert logged.count() and logged.exceptAll(records).isEmpty() and records.exceptAll(logged).isEmpty()

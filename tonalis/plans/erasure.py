@@ -54,7 +54,5 @@ def erase_authors(spark: SparkSession, tables_dir: str,
     author or repeat their words.
     """
     folder = new_job_dir(spark, "erase_authors", output_dir)
-    archive.load_archive(spark, tables_dir, folder)
-    history.write_history(history.history_records(spark, tables_dir),
-                          os.path.join(folder, "history"), "loaded", replace=True)
+    archive.load_archive(spark, tables_dir, folder, log_as="loaded")
     return erase_posts(posts_by(spark, tables_dir, handles), folder)

@@ -38,6 +38,13 @@ def history_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return single.unionByName(batch)
 
 
+def logged_posts(scored: DataFrame) -> DataFrame:
+    """History rows of posts of all sources that are scored already: messages and statistics requests."""
+    return scored.where((F.col("origin") == "single") | (
+        (F.col("origin") == "batch") & (F.col("route") == "batch"))).select(
+        *HISTORY_COLUMNS[:-1], F.col("arrived_at").alias("analysis_timestamp"))
+
+
 def _scored_items(feed: Feed) -> DataFrame:
     batches = read_batches(feed.spark, feed.tables_dir).filter(F.col("route") == "batch")
     return ops.score_posts(spread(posts_from_batches(batches), "batch_id", "pos"), feed.lexicon,
